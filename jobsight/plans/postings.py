@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsight.functions.sampling import bernoulli_pick
 from jobsight.functions.text import normalize_spacing_and_case
 from jobsight.operators import charts, cleaning, experience, profiling, ranking, skills
 from jobsight.operators.approx import approx_distinct_counts as _approx_distinct, heavy_hitter_skills
-from jobsight.schema import HIDDEN_COMPANY
+from jobsight.schema import HIDDEN_COMPANY, POSTING_FIELDS
 from jobsight.sources.tables import read_postings
 
 
@@ -168,6 +169,21 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _approx_distinct(clean(spark, tables_dir))
 
 
+def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean posting with a unique 64-bit ``row_id`` (values and gaps follow the partitioning)."""
+    return clean(spark, tables_dir).withColumn("row_id", F.monotonically_increasing_id())
+
+
+def sample_postings(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A reproducible Bernoulli sample of clean postings, chosen by content hash.
+
+    Each clean row is kept independently with probability ``fraction``; the
+    same seed and input give the same rows on any partitioning.
+    """
+    c = clean(spark, tables_dir)
+    return c.where(bernoulli_pick(POSTING_FIELDS, fraction, seed))
+
+
 # Experience ---------------------------------------------------------------
 
 
