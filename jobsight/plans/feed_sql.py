@@ -98,17 +98,17 @@ FROM flagged GROUP BY day"""
 CURRENT_POSTINGS_SQL = (
     EVENTS_CTE
     + """SELECT posting_ref,
-       arg_max(event_id, (scraped_at IS NOT NULL, scraped_at, event_id)) AS event_id,
-       arg_max(scraped_at, (scraped_at IS NOT NULL, scraped_at, event_id)) AS scraped_at,
+       arg_max_null(event_id, (scraped_at IS NOT NULL, scraped_at, event_id)) AS event_id,
+       arg_max_null(scraped_at, (scraped_at IS NOT NULL, scraped_at, event_id)) AS scraped_at,
        CAST(count(*) AS BIGINT) AS versions,
-       arg_max(Title, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Title,
-       arg_max(Company, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Company,
-       arg_max(Location, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Location,
-       arg_max(Type, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Type,
-       arg_max(Level, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Level,
-       arg_max(YearsExp, (scraped_at IS NOT NULL, scraped_at, event_id)) AS YearsExp,
-       arg_max(Country, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Country,
-       arg_max(Skills, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Skills
+       arg_max_null(Title, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Title,
+       arg_max_null(Company, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Company,
+       arg_max_null(Location, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Location,
+       arg_max_null(Type, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Type,
+       arg_max_null(Level, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Level,
+       arg_max_null(YearsExp, (scraped_at IS NOT NULL, scraped_at, event_id)) AS YearsExp,
+       arg_max_null(Country, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Country,
+       arg_max_null(Skills, (scraped_at IS NOT NULL, scraped_at, event_id)) AS Skills
 FROM ev GROUP BY posting_ref"""
 )
 
