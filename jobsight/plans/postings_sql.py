@@ -348,3 +348,36 @@ TITLE_VARIANTS_SQL = (
 SELECT normalized, Title, CAST(count AS BIGINT) AS count FROM per_title
 WHERE normalized IN (SELECT normalized FROM per_title GROUP BY normalized HAVING count(*) >= 2)"""
 )
+
+
+def _decimal(col: str) -> str:
+    trimmed = f"regexp_replace({col}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_matches({trimmed}, '^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST({trimmed} AS DOUBLE) END"
+    )
+
+
+def _column_statistics(source: str, with_types: bool) -> str:
+    names = ["Title", "Company", "Location", "Type", "Level", "YearsExp", "Country", "Skills"]
+    parts = []
+    for i, c in enumerate(names):
+        types = "'string' AS data_type, true AS nullable, " if with_types else ""
+        parts.append(
+            f"SELECT {i + 1} AS position, '{c}' AS column_name, {types}CAST(count(*) AS BIGINT) AS row_count, "
+            f"CAST(count({c}) AS BIGINT) AS non_null, avg({_decimal(c)}) AS mean, stddev_samp({_decimal(c)}) AS stddev, "
+            f"min({c}) AS min_value, max({c}) AS max_value FROM {source}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_RAW_SQL = _column_statistics("postings", True)
+PROFILE_CLEAN_SQL = CLEAN_ROWS_SQL + _column_statistics("clean", False)
+CSV_OVERVIEW_SQL = (
+    CLEAN_ROWS_SQL
+    + "SELECT 'raw' AS stage, * FROM ("
+    + _column_statistics("postings", False)
+    + ") UNION ALL SELECT 'clean', * FROM ("
+    + _column_statistics("clean", False)
+    + ")"
+)
