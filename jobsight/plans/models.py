@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobsight.operators import experience, modeling
 from jobsight.operators.cleaning import clean_postings
 from jobsight.schema import POSTING_FIELDS
-from jobsight.session import materialize
+from jobsight.session import materialize, run_concurrently
 from jobsight.sources.tables import read_postings
 
 YEARS = "YearsExp"
@@ -160,13 +160,20 @@ def cluster_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clustered(clustering_inputs(_clean(spark, tables_dir, reuse=True)), "experience")[1]
 
 
+def _fit_all(inputs: ClusteringInputs, models: tuple[str, ...]) -> dict[str, modeling.OneDimClustering]:
+    """Fit the clusterings side by side (their many small jobs overlap)."""
+    return run_concurrently(
+        {m: (lambda m=m: modeling.fit_kmeans_1d(inputs.rows, CLUSTER_FEATURES[m], inputs.k)) for m in models}
+    )
+
+
 def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres and sizes of the title, company and experience clusterings."""
     inputs = clustering_inputs(_clean(spark, tables_dir, reuse=True))
     inputs.rows = materialize(inputs.rows)
     out = None
-    for model in CLUSTER_FEATURES:
-        part = modeling.cluster_sizes(_clustered(inputs, model)[0], model)
+    for model, fit in _fit_all(inputs, tuple(CLUSTER_FEATURES)).items():
+        part = modeling.cluster_sizes(fit, model)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -175,9 +182,10 @@ def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares and mean silhouette of the three clusterings."""
     inputs = clustering_inputs(_clean(spark, tables_dir, reuse=True))
     inputs.rows = materialize(inputs.rows)
+    fits = _fit_all(inputs, tuple(CLUSTER_FEATURES))
+    scored = run_concurrently({m: (lambda m=m: modeling.cluster_quality(fits[m], m)) for m in fits})
     out = None
-    for model in CLUSTER_FEATURES:
-        part = modeling.cluster_quality(_clustered(inputs, model)[0], model)
+    for part in scored.values():
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -211,8 +219,8 @@ def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     inputs = clustering_inputs(clean)
     inputs.rows = materialize(inputs.rows)
-    for model in ("title", "company"):
-        sizes = modeling.cluster_sizes(_clustered(inputs, model)[0], model)
+    for model, fit in _fit_all(inputs, ("title", "company")).items():
+        sizes = modeling.cluster_sizes(fit, model)
         parts.append(
             sizes.select(
                 F.lit("kmeans").alias("section"),

@@ -16,7 +16,7 @@ from jobsight.operators import charts, experience, modeling, profiling, ranking,
 from jobsight.operators.cleaning import clean_postings
 from jobsight.plans.models import CLUSTER_FEATURES, TARGET_IDS, clustering_inputs
 from jobsight.schema import HIDDEN_COMPANY, POSTING_FIELDS
-from jobsight.session import materialize, work_dir
+from jobsight.session import materialize, run_concurrently, work_dir
 from jobsight.sources.sinks import write_table
 from jobsight.sources.tables import read_postings
 
@@ -62,11 +62,12 @@ def batch_reports(raw: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
     out["regression_formula"] = formulas[0].unionByName(formulas[1])
     inputs = clustering_inputs(clean)
     inputs.rows = materialize(inputs.rows)
+    fits = run_concurrently(
+        {m: (lambda m=m: modeling.fit_kmeans_1d(inputs.rows, CLUSTER_FEATURES[m], inputs.k)) for m in ("title", "company")}
+    )
     centres = None
-    for model in ("title", "company"):
-        feature = CLUSTER_FEATURES[model]
-        fit = modeling.fit_kmeans_1d(inputs.rows, feature, inputs.k)
-        out[f"cluster_{model}"] = fit.assign(inputs.rows.select(*POSTING_FIELDS, feature))
+    for model, fit in fits.items():
+        out[f"cluster_{model}"] = fit.assign(inputs.rows.select(*POSTING_FIELDS, CLUSTER_FEATURES[model]))
         part = modeling.cluster_sizes(fit, model)
         centres = part if centres is None else centres.unionByName(part)
     out["kmeans_centers"] = centres
@@ -78,11 +79,12 @@ def batch_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     root = (out_dir or work_dir(spark, "batch-report")).rstrip("/")
     raw = read_postings(spark, tables_dir)
     clean = materialize(clean_postings(raw))
-    written = []
-    for name, df in batch_reports(raw, clean).items():
-        path = f"{root}/{name}"
-        write_table(df, path)
-        written.append(spark.read.parquet(path).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
+    reports = batch_reports(raw, clean)
+    run_concurrently({name: (lambda df=df, name=name: write_table(df, f"{root}/{name}")) for name, df in reports.items()})
+    written = [
+        spark.read.parquet(f"{root}/{name}").select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
+        for name in reports
+    ]
     result = written[0]
     for w in written[1:]:
         result = result.unionByName(w)

@@ -53,3 +53,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent actions (``name -> zero-argument callable``) from several threads.
+
+    Spark schedules jobs from different threads side by side, so many small
+    jobs (report writes, model fits) keep the cluster busy instead of
+    running one after another.  Returns ``name -> result``; the first error
+    is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
