@@ -39,6 +39,11 @@ def clean_with_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
     return read_table(spark, f"{root}/clean_postings"), read_table(spark, f"{root}/quarantine")
 
 
+def quarantine_incomplete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the incomplete rows with their missing fields apart from the clean table; return them."""
+    return clean_with_quarantine(spark, tables_dir, out_dir)[1]
+
+
 def cohort_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store parsed clean postings as one folder per year (NULL years left out).
 

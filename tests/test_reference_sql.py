@@ -16,6 +16,7 @@ from jobsight.streaming import jobs as ST
 CASES = [
     ("clean_postings", P.clean_postings, S.CLEAN_POSTINGS_SQL),
     ("quarantine_incomplete", P.quarantine_incomplete, S.QUARANTINE_SQL),
+    ("quarantine_incomplete_stored", X.quarantine_incomplete, S.QUARANTINE_SQL),
     ("exact_duplicates", P.exact_duplicates, S.EXACT_DUPLICATES_SQL),
     ("cleaning_summary", P.cleaning_summary, S.CLEANING_SUMMARY_SQL),
     ("profile_raw", P.profile_raw, S.PROFILE_RAW_SQL),
