@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import all_filled
-from jobsight.operators.cleaning import clean_postings, quarantine_incomplete
+from jobsight.operators import cleaning
+from jobsight.operators.cleaning import clean_postings
 from jobsight.operators.experience import parse_experience
 from jobsight.schema import POSTING_FIELDS
 from jobsight.session import work_dir
@@ -35,7 +36,7 @@ def clean_with_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
     root = _out(spark, out_dir, "clean-quarantine")
     raw = read_postings(spark, tables_dir)
     write_table(clean_postings(raw), f"{root}/clean_postings")
-    write_table(quarantine_incomplete(raw), f"{root}/quarantine")
+    write_table(cleaning.quarantine_incomplete(raw), f"{root}/quarantine")
     return read_table(spark, f"{root}/clean_postings"), read_table(spark, f"{root}/quarantine")
 
 
