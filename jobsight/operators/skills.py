@@ -67,6 +67,34 @@ def skill_pairs(clean: DataFrame) -> DataFrame:
     return count_by(exploded, ["skill_a", "skill_b"], "postings")
 
 
+def skill_pair_lift(clean: DataFrame) -> DataFrame:
+    """Pairs of tokens with support, confidence both ways, and lift.
+
+    ``support``: share of clean postings listing both; ``confidence_ab``:
+    share of postings with ``skill_a`` that also list ``skill_b`` (and the
+    reverse); ``lift``: how much more often the pair occurs than if the two
+    tokens were independent.  Token posting counts join the pair table twice;
+    both sides are bounded by the skill vocabulary.
+    """
+    pairs = skill_pairs(clean)
+    per_token = clean.select(F.explode(F.array_distinct(skill_tokens(SKILLS))).alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("token_postings")
+    )
+    total = clean.agg(F.count(F.lit(1))).scalar()
+    a = per_token.select(F.col("token").alias("skill_a"), F.col("token_postings").alias("postings_a"))
+    b = per_token.select(F.col("token").alias("skill_b"), F.col("token_postings").alias("postings_b"))
+    joined = pairs.join(a, "skill_a").join(b, "skill_b")
+    return joined.select(
+        "skill_a",
+        "skill_b",
+        "postings",
+        (F.col("postings") / total).alias("support"),
+        (F.col("postings") / F.col("postings_a")).alias("confidence_ab"),
+        (F.col("postings") / F.col("postings_b")).alias("confidence_ba"),
+        (F.col("postings") * total / (F.col("postings_a") * F.col("postings_b"))).alias("lift"),
+    )
+
+
 ISSUES = ["empty", "blank", "padded", "non_ascii"]
 
 

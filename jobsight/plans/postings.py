@@ -147,6 +147,11 @@ def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_pairs(clean(spark, tables_dir))
 
 
+def skill_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which skills go together beyond their popularity: support, confidence and lift per pair."""
+    return skills.skill_pair_lift(clean(spark, tables_dir))
+
+
 def skill_token_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_token_quality(clean(spark, tables_dir))
 
@@ -220,6 +225,11 @@ def experience_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experience.experience_by(parsed(spark, tables_dir), "Company")
 
 
+def experience_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required experience per career level: rows, rows with years, min, max and mean years."""
+    return experience.experience_by(parsed(spark, tables_dir), "Level")
+
+
 def approx_experience_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experience.approx_experience_quantiles(parsed(spark, tables_dir))
 

@@ -201,6 +201,7 @@ FROM parsed GROUP BY {key}"""
 
 EXPERIENCE_BY_TITLE_SQL = _experience_by("Title")
 EXPERIENCE_BY_COMPANY_SQL = _experience_by("Company")
+EXPERIENCE_BY_LEVEL_SQL = _experience_by("Level")
 
 SKILLS_BY_EXPERIENCE_SQL = (
     PARSED_ROWS_SQL
@@ -381,3 +382,21 @@ CSV_OVERVIEW_SQL = (
     + _column_statistics("clean", False)
     + ")"
 )
+
+
+SKILL_PAIR_LIFT_SQL = (
+    CLEAN_ROWS_SQL
+    + """, posting_tokens AS (
+  SELECT DISTINCT id, t FROM (
+    SELECT row_number() OVER () AS id, unnest(string_split(""" + LOWER_SKILLS + """, ',')) AS t FROM clean
+  ) WHERE length(t) > 0
+), per_token AS (SELECT t, count(*) AS n FROM posting_tokens GROUP BY t),
+pairs AS (
+  SELECT a.t AS skill_a, b.t AS skill_b, count(*) AS postings
+  FROM posting_tokens a JOIN posting_tokens b ON a.id = b.id AND a.t < b.t GROUP BY 1, 2
+), total AS (SELECT count(*) AS n FROM clean)
+SELECT skill_a, skill_b, CAST(postings AS BIGINT) AS postings, postings / total.n AS support,
+       postings / pa.n AS confidence_ab, postings / pb.n AS confidence_ba,
+       postings * total.n / (pa.n * pb.n) AS lift
+FROM pairs JOIN per_token pa ON pa.t = skill_a JOIN per_token pb ON pb.t = skill_b, total"""
+)

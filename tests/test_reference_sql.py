@@ -36,6 +36,8 @@ CASES = [
     ("skill_demand_trimmed", P.skill_demand_trimmed, S.TRIMMED_SKILL_RANKING_SQL),
     ("skill_pairs", P.skill_pairs, S.SKILL_PAIRS_SQL),
     ("skills_per_posting", P.skills_per_posting, S.SKILLS_PER_POSTING_SQL),
+    ("skill_pair_lift", P.skill_pair_lift, S.SKILL_PAIR_LIFT_SQL),
+    ("experience_by_level", P.experience_by_level, S.EXPERIENCE_BY_LEVEL_SQL),
     ("skills_by_experience", P.skills_by_experience, S.SKILLS_BY_EXPERIENCE_SQL),
     ("parse_experience", P.parse_experience, S.PARSED_POSTINGS_SQL),
     ("jobs_by_experience", P.jobs_by_experience, S.YEARS_HISTOGRAM_SQL),
