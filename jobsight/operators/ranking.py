@@ -71,9 +71,15 @@ def top_by_count(df: DataFrame, key: str, k: int = 10, exclude: str | None = Non
     """``(position, key, count)`` for the ``k`` most frequent keys.
 
     ``exclude`` drops one exact key value before the limit, so the report
-    still has ``k`` rows when a sentinel would have taken a place.
+    still has ``k`` rows when a sentinel would have taken a place.  The
+    sentinel is removed from the top ``k + 1`` rather than from the counts,
+    which keeps the plan identical to the unfiltered ranking so that Spark
+    reuses its exchanges when both are shown together.
     """
     counts = count_by(df, key)
-    if exclude is not None:
-        counts = counts.where(F.col(key).isNull() | (F.col(key) != F.lit(exclude)))
-    return top_rows(counts, by_count_then_key(key), k).select("position", key, COUNT)
+    order = by_count_then_key(key)
+    if exclude is None:
+        return top_rows(counts, order, k).select("position", key, COUNT)
+    spare = counts.orderBy(*order).limit(k + 1)
+    kept = spare.where(F.col(key).isNull() | (F.col(key) != F.lit(exclude)))
+    return top_rows(kept, order, k).select("position", key, COUNT)
