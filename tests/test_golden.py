@@ -164,3 +164,20 @@ def test_reordered_header_binds_by_name(spark, tmp_path):
     path.write_text("Company,Title,Location,Type,Level,YearsExp,Country,Skills,Posted\nAcme,Analyst,Giza,Full Time,Manager,2+,Egypt,SQL,2026\n")
     row = read_postings_csv(spark, str(path)).first()
     assert row["Title"] == "Analyst" and row["Company"] == "Acme" and row["Skills"] == "SQL"
+
+
+def test_csv_round_trip_cleans_to_the_same_rows(spark, tmp_path):
+    """Postings written as CSV and read back by header clean to the same rows."""
+    import os
+
+    from jobsight.sources.tables import read_postings
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = read_postings(spark, tables)
+    out = str(tmp_path / "export")
+    raw.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(out)
+    back = read_postings_csv(spark, out, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, multiLine=True)
+    assert back.count() == raw.count()
+    assert sorted(cleaning.clean_postings(back).collect()) == sorted(cleaning.clean_postings(raw).collect())
