@@ -12,6 +12,8 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 _EDGE_SPACE = rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$"
+# The same number with surrounding white space, captured in group 1.
+_PADDED_DECIMAL = rf"^[{WHITE_SPACE}]*([+-]?[0-9]+(?:[.][0-9]*)?(?:[eE][+-]?[0-9]+)?)[{WHITE_SPACE}]*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,9 +53,13 @@ def has_non_ascii(c: Column | str) -> Column:
 
 
 def decimal_value(c: Column | str) -> Column:
-    """The value as a double when, trimmed, it reads as a decimal number; else NULL."""
-    trimmed = strip_white_space(c)
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    """The value as a double when, trimmed, it reads as a decimal number; else NULL.
+
+    One anchored regular expression per value; text that does not start like
+    a number fails on its first characters.
+    """
+    number = F.regexp_extract(_col(c), _PADDED_DECIMAL, 1)
+    return F.when(number != F.lit(""), number.try_cast("double"))
 
 
 def shorten(c: Column | str, width: int = 20) -> Column:

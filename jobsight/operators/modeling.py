@@ -10,8 +10,7 @@
 * Regression: ordinary least squares with one feature and an intercept, the
   same solution ``pyspark.ml.regression.LinearRegression`` gives without
   regularisation, computed as one aggregate (``regr_slope`` and
-  ``regr_intercept``).  Model parameters reach the scoring step as scalar
-  subqueries, not through the driver.
+  ``regr_intercept``).  Only the two parameters reach the driver.
 * K-means: the feature is one number, so the model is fitted on the weighted
   histogram of distinct feature values (``KMeans`` with ``weightCol``),
   which is as exact as fitting on the rows and much smaller.  Rows are then
@@ -94,9 +93,14 @@ def fit_line(train: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def score_line(rows: DataFrame, fit: DataFrame, x: str, name: str = "prediction") -> DataFrame:
-    """Add ``slope * x + intercept`` with the parameters of a one-row fit."""
-    slope = fit.select("slope").scalar()
-    intercept = fit.select("intercept").scalar()
+    """Add ``slope * x + intercept`` with the parameters of a one-row fit.
+
+    The two parameters are brought to the driver (as a fitted MLlib model
+    would hold them) and enter the scoring projection as literals.
+    """
+    params = fit.select("slope", "intercept").first()
+    slope = F.lit(params["slope"]).cast("double")
+    intercept = F.lit(params["intercept"]).cast("double")
     return rows.withColumn(name, slope * F.col(x).cast("double") + intercept)
 
 
@@ -139,11 +143,16 @@ def regression_metrics(scored: DataFrame, label: str, target: str, prediction: s
 
 @dataclass
 class CodeRegression:
-    """A fitted code-on-years regression and its scored test rows."""
+    """A code-on-years regression: its one-row fit and its test rows."""
 
     target: str
     fit: DataFrame
-    scored: DataFrame
+    test: DataFrame
+
+    @property
+    def scored(self) -> DataFrame:
+        """Test rows with ``prediction`` (runs the fit)."""
+        return score_line(self.test, self.fit, YEARS)
 
 
 def regress_code_on_years(split: DataFrame, clean: DataFrame, field: str, id_name: str) -> CodeRegression:
@@ -158,7 +167,7 @@ def regress_code_on_years(split: DataFrame, clean: DataFrame, field: str, id_nam
     coded = with_code(parsed, value_codes(clean, field), field, id_name)
     fit = fit_line(coded.where("is_train"), YEARS, id_name)
     test = coded.where(~F.col("is_train")).select(*POSTING_FIELDS, id_name)
-    return CodeRegression(field, fit, score_line(test, fit, YEARS))
+    return CodeRegression(field, fit, test)
 
 
 # K-means ---------------------------------------------------------------------

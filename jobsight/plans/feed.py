@@ -9,6 +9,7 @@ from jobsight.functions.years import parse_years
 from jobsight.operators import feed as FD
 from jobsight.operators import modeling
 from jobsight.operators.cleaning import clean_postings
+from jobsight.session import materialize
 from jobsight.sources.tables import read_feed, read_postings
 
 
@@ -44,7 +45,7 @@ def daily_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_feed_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the title-code regression fitted on postings to the feed's parsed years."""
-    clean = clean_postings(read_postings(spark, tables_dir))
+    clean = materialize(clean_postings(read_postings(spark, tables_dir)))
     fit = modeling.regress_code_on_years(modeling.split_postings(clean), clean, "Title", "TitleID").fit
     scored_rows = (
         events(spark, tables_dir)

@@ -42,7 +42,8 @@ def split_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _regression(spark: SparkSession, tables_dir: str, field: str, clean: DataFrame | None = None) -> modeling.CodeRegression:
-    clean = clean if clean is not None else _clean(spark, tables_dir)
+    """The code-on-years regression of ``field``; the clean table is stored once for its three reads."""
+    clean = clean if clean is not None else _clean(spark, tables_dir, reuse=True)
     return modeling.regress_code_on_years(modeling.split_postings(clean), clean, field, TARGET_IDS[field])
 
 
@@ -58,14 +59,14 @@ def regress_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slope and intercept of both regressions, raw and rounded half up."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir, reuse=True)
     parts = [modeling.formula_row(_regression(spark, tables_dir, f, clean).fit, f) for f in TARGET_IDS]
     return parts[0].unionByName(parts[1])
 
 
 def evaluate_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE, MAE and R squared of both regressions on their test rows."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir, reuse=True)
     parts = [
         modeling.regression_metrics(_regression(spark, tables_dir, f, clean).scored, TARGET_IDS[f], f)
         for f in TARGET_IDS
