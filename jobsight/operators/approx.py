@@ -3,7 +3,8 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): a few
   kilobytes of registers per group, merged across partitions.
 * Heavy hitters use Misra-Gries summaries.  Every task keeps at most
-  ``counters`` (token, count) pairs while it reads its Arrow batches, so task
+  ``counters`` (token, count) pairs while it reads its Arrow batches
+  (``mapInArrow``; batches are counted with Arrow compute), so task
   memory does not grow with the data.  A summary undercounts a token by at
   most (mentions seen) / (counters + 1); summed over tasks the total error is
   at most N / (counters + 1) for N mentions in all.  The per-task summaries are
@@ -14,10 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.functions.skills import skill_tokens
 from jobsight.operators.skills import skill_mentions
 
 
@@ -43,24 +46,31 @@ def approx_distinct_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary: dict[str, int] = {}
         seen = 0
         for batch in batches:
-            counts = batch["token"].value_counts(sort=False)
-            seen += int(counts.sum())
-            for token, n in counts.items():
-                summary[token] = summary.get(token, 0) + int(n)
+            tokens = batch.column(0)
+            if pa.types.is_list(tokens.type):
+                tokens = pc.list_flatten(tokens)
+            tokens = tokens.drop_null()
+            seen += len(tokens)
+            if len(tokens) == 0:
+                continue
+            counted = pc.value_counts(tokens)
+            for token, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
+                summary[token] = summary.get(token, 0) + n
             if len(summary) > counters:
                 # Subtract the (counters + 1)-th largest count from every counter.
                 cut = sorted(summary.values(), reverse=True)[counters]
                 summary = {t: n - cut for t, n in summary.items() if n > cut}
-        yield pd.DataFrame(
+        yield pa.RecordBatch.from_pydict(
             {
                 "token": list(summary.keys()) + [None],
                 "count": list(summary.values()) + [0],
                 "seen": [0] * len(summary) + [seen],
-            }
+            },
+            schema=pa.schema([("token", pa.string()), ("count", pa.int64()), ("seen", pa.int64())]),
         )
 
     return summarize
@@ -69,12 +79,14 @@ def _misra_gries(counters: int):
 def heavy_hitters(tokens: DataFrame, column: str, support: float = 0.01, counters: int = 2000) -> DataFrame:
     """Tokens with at least ``support`` of all mentions, with estimated counts.
 
-    Guarantees, for N mentions and error e = N / (counters + 1): every token
-    with at least ``support * N`` mentions is reported, every reported token has
-    more than ``support * N - e`` mentions, and each estimate is at most e
-    below the true count.  With the defaults e is below 0.0005 N.
+    ``column`` holds one token per row, or an array of tokens per row (which
+    keeps the rows sent to each task's summary few).  Guarantees, for N
+    mentions and error e = N / (counters + 1): every token with at least
+    ``support * N`` mentions is reported, every reported token has more than
+    ``support * N - e`` mentions, and each estimate is at most e below the
+    true count.  With the defaults e is below 0.0005 N.
     """
-    summaries = tokens.select(F.col(column).alias("token")).mapInPandas(
+    summaries = tokens.select(F.col(column).alias("token")).mapInArrow(
         _misra_gries(counters), "token string, count long, seen long"
     )
     merged = summaries.groupBy("token").agg(F.sum("count").alias("estimate"), F.sum("seen").alias("_seen"))
@@ -88,4 +100,4 @@ def heavy_hitters(tokens: DataFrame, column: str, support: float = 0.01, counter
 
 def heavy_hitter_skills(clean: DataFrame, support: float = 0.01, counters: int = 2000) -> DataFrame:
     """Skill tokens (lower-cased, untrimmed) with at least ``support`` of all mentions."""
-    return heavy_hitters(skill_mentions(clean), "Skills", support, counters)
+    return heavy_hitters(clean.select(skill_tokens("Skills").alias("Skills")), "Skills", support, counters)
