@@ -38,6 +38,10 @@ FEED_SCHEMA = StructType(
 )
 
 FEED_FILES = "posting_feed*.parquet"
+# State kept by the streaming jobs (distinct rows, per-key aggregates) grows with
+# the data, so by default it lives in RocksDB on local disk instead of the JVM heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # How long after its arrival a redelivered copy of an event may still come.
 REDELIVERY_DELAY = "1 day"
 
@@ -57,15 +61,26 @@ def distinct_event_stream(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> D
     return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def _start(writer, trigger: dict | None):
+def _start(spark: SparkSession, writer, trigger: dict | None):
+    """Start a query; RocksDB state unless the session names a state store provider.
+
+    The provider is read when the query starts (and kept in its checkpoint),
+    so the session setting is restored right after.
+    """
     trigger = trigger or {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    if spark.conf.get(STATE_STORE_CONF, None):
+        return writer.trigger(**trigger).start()
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    try:
+        return writer.trigger(**trigger).start()
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
 
 
 def run_file_sink(stream: DataFrame, sink_dir: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Append the stream to Parquet files at ``sink_dir`` (exactly once) and wait for the run to end."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    query = _start(writer.option("path", sink_dir), trigger)
+    query = _start(stream.sparkSession, writer.option("path", sink_dir), trigger)
     query.awaitTermination()
 
 
@@ -74,7 +89,7 @@ def run_batches(
 ) -> None:
     """Run ``handle(batch, batch_id)`` for every micro-batch and wait for the run to end."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
-    query = _start(writer, trigger)
+    query = _start(stream.sparkSession, writer, trigger)
     query.awaitTermination()
 
 
