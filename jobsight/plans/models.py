@@ -74,7 +74,7 @@ def evaluate_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Literal behaviour of the original program ----------------------------------------
+# Literal variants: row ids and seeded random sampling -------------------------------
 
 
 def random_split_literal(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -89,7 +89,7 @@ def random_split_literal(spark: SparkSession, tables_dir: str, seed: int = 42) -
 
 
 def regress_row_id_literal(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """The original regression: target is a per-row id, split by seeded random sampling.
+    """The literal regression: target is a per-row id, split by seeded random sampling.
 
     ``TitleID`` comes from ``monotonically_increasing_id`` and so reflects the
     partition layout, not the title.  Fitted with an MLlib pipeline

@@ -1,8 +1,8 @@
 """The building blocks of the reports, each shown on the postings table.
 
 Every function takes ``(spark, tables_dir)`` and applies one step of the
-original batch program (a projection, a filter, a cast, an aggregate, a model
-stage) to the postings table or the clean table derived from it, so each step
+batch reports (a projection, a filter, a cast, an aggregate, a model stage)
+to the postings table or the clean table derived from it, so each step
 can be inspected and tested on its own.  The reports in ``postings``,
 ``models`` and ``report`` compose the same steps.
 """

@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_postings_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read postings export CSV files the way the original batch job does.
+    """Read postings export CSV files with Spark's CSV reader and its defaults.
 
     The header names the columns, every field is a nullable string, empty
     fields become NULL, short rows are padded and extra fields dropped.
