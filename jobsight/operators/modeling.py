@@ -155,16 +155,19 @@ class CodeRegression:
         return score_line(self.test, self.fit, YEARS)
 
 
-def regress_code_on_years(split: DataFrame, clean: DataFrame, field: str, id_name: str) -> CodeRegression:
+def regress_code_on_years(
+    split: DataFrame, clean: DataFrame, field: str, id_name: str, codes: DataFrame | None = None
+) -> CodeRegression:
     """Fit ``<field> code = slope * years + intercept`` on training rows; score test rows.
 
     ``split`` is the output of :func:`split_postings` (unparsed years);
-    codes come from all clean rows.
+    codes come from all clean rows (``codes`` when already computed).
     """
     from jobsight.operators.experience import parse_experience
 
     parsed = parse_experience(split).where(F.col(YEARS).isNotNull())
-    coded = with_code(parsed, value_codes(clean, field), field, id_name)
+    codes = codes if codes is not None else value_codes(clean, field)
+    coded = with_code(parsed, codes, field, id_name)
     fit = fit_line(coded.where("is_train"), YEARS, id_name)
     test = coded.where(~F.col("is_train")).select(*POSTING_FIELDS, id_name)
     return CodeRegression(field, fit, test)

@@ -120,18 +120,21 @@ class ClusteringInputs:
     k: int
 
 
-def clustering_inputs(clean: DataFrame) -> ClusteringInputs:
+def clustering_inputs(clean: DataFrame, codes: dict[str, DataFrame] | None = None) -> ClusteringInputs:
     """Training rows (hash split on the unparsed row) with parsed years, codes and k.
 
     k is the number of distinct parsed years over all clean rows, NULL
-    counted once; it is the only value brought to the driver.
+    counted once; it is the only value brought to the driver.  ``codes``
+    maps a field to its :func:`~jobsight.operators.modeling.value_codes`
+    table when already computed.
     """
     parsed_all = experience.parse_experience(clean)
     k = experience.kmeans_k(parsed_all).first()["k"]
     split = modeling.split_postings(clean)
     rows = experience.parse_experience(split).where(F.col("is_train") & F.col(YEARS).isNotNull()).drop("is_train")
     for field, name in TARGET_IDS.items():
-        rows = modeling.with_code(rows, modeling.value_codes(clean, field), field, name)
+        table = codes[field] if codes and field in codes else modeling.value_codes(clean, field)
+        rows = modeling.with_code(rows, table, field, name)
     return ClusteringInputs(rows, int(k))
 
 

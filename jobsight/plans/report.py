@@ -9,6 +9,8 @@ returns one row per report with its row count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,54 +38,67 @@ def csv_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def batch_reports(raw: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the batch run, from one raw and one stored clean table."""
+def batch_reports(raw: DataFrame, clean: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of every report of the batch run, from one raw and one stored clean table.
+
+    Builders run when called, so reports that store an intermediate (ranked
+    positions, codes, fitted models) can be built side by side.
+    """
     parsed = experience.parse_experience(clean)
-    out: dict[str, DataFrame] = {
-        "profile_raw": profiling.profile_raw(raw),
-        "profile_clean": profiling.column_statistics(clean),
-        "preview_rows": profiling.preview_rows(raw),
-        "jobs_by_company": ranking.rank_by_count(clean, "Company"),
-        "jobs_by_named_company": ranking.top_by_count(clean, "Company", 10, exclude=HIDDEN_COMPANY),
-        "jobs_by_title": ranking.rank_by_count(clean, "Title"),
-        "jobs_by_location": ranking.rank_by_count(clean, "Location"),
-        "skill_demand": skills.skill_demand(clean),
-        "jobs_by_experience": experience.jobs_by_experience(parsed),
-        "experience_cohorts": experience.experience_cohorts(parsed),
-        "bar_series": charts.bar_series(clean, parsed),
-        "pie_shares": charts.pie_shares(clean),
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "profile_raw": lambda: profiling.profile_raw(raw),
+        "profile_clean": lambda: profiling.column_statistics(clean),
+        "preview_rows": lambda: profiling.preview_rows(raw),
+        "jobs_by_company": lambda: ranking.rank_by_count(clean, "Company"),
+        "jobs_by_named_company": lambda: ranking.top_by_count(clean, "Company", 10, exclude=HIDDEN_COMPANY),
+        "jobs_by_title": lambda: ranking.rank_by_count(clean, "Title"),
+        "jobs_by_location": lambda: ranking.rank_by_count(clean, "Location"),
+        "skill_demand": lambda: skills.skill_demand(clean),
+        "jobs_by_experience": lambda: experience.jobs_by_experience(parsed),
+        "experience_cohorts": lambda: experience.experience_cohorts(parsed),
+        "bar_series": lambda: charts.bar_series(clean, parsed),
+        "pie_shares": lambda: charts.pie_shares(clean),
     }
+    codes = run_concurrently({f: (lambda f=f: modeling.value_codes(clean, f)) for f in TARGET_IDS})
     split = modeling.split_postings(clean)
-    formulas, scored = [], []
-    for field, id_name in TARGET_IDS.items():
-        reg = modeling.regress_code_on_years(split, clean, field, id_name)
-        formulas.append(modeling.formula_row(reg.fit, field))
-        out[f"regress_{field.lower()}"] = reg.scored
-    out["regression_formula"] = formulas[0].unionByName(formulas[1])
-    inputs = clustering_inputs(clean)
+    regressions = {f: modeling.regress_code_on_years(split, clean, f, id_name, codes[f]) for f, id_name in TARGET_IDS.items()}
+    for field, reg in regressions.items():
+        builders[f"regress_{field.lower()}"] = lambda reg=reg: reg.scored
+    builders["regression_formula"] = lambda: modeling.formula_row(regressions["Title"].fit, "Title").unionByName(
+        modeling.formula_row(regressions["Company"].fit, "Company")
+    )
+    inputs = clustering_inputs(clean, codes)
     inputs.rows = materialize(inputs.rows)
     fits = run_concurrently(
         {m: (lambda m=m: modeling.fit_kmeans_1d(inputs.rows, CLUSTER_FEATURES[m], inputs.k)) for m in ("title", "company")}
     )
-    centres = None
     for model, fit in fits.items():
-        out[f"cluster_{model}"] = fit.assign(inputs.rows.select(*POSTING_FIELDS, CLUSTER_FEATURES[model]))
-        part = modeling.cluster_sizes(fit, model)
-        centres = part if centres is None else centres.unionByName(part)
-    out["kmeans_centers"] = centres
-    return out
+        builders[f"cluster_{model}"] = lambda model=model, fit=fit: fit.assign(
+            inputs.rows.select(*POSTING_FIELDS, CLUSTER_FEATURES[model])
+        )
+    builders["kmeans_centers"] = lambda: modeling.cluster_sizes(fits["title"], "title").unionByName(
+        modeling.cluster_sizes(fits["company"], "company")
+    )
+    return builders
+
 
+def batch_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, workers: int = 8) -> DataFrame:
+    """Run the whole batch: write every report and return ``(report, rows)`` per report.
 
-def batch_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole batch: write every report and return ``(report, rows)`` per report."""
+    Reports are built and written from ``workers`` threads, so their many
+    small jobs share the cluster instead of queueing one after another.
+    """
     root = (out_dir or work_dir(spark, "batch-report")).rstrip("/")
     raw = read_postings(spark, tables_dir)
     clean = materialize(clean_postings(raw))
-    reports = batch_reports(raw, clean)
-    run_concurrently({name: (lambda df=df, name=name: write_table(df, f"{root}/{name}")) for name, df in reports.items()})
+    builders = batch_reports(raw, clean)
+    run_concurrently(
+        {name: (lambda name=name, build=build: write_table(build(), f"{root}/{name}")) for name, build in builders.items()},
+        workers,
+    )
     written = [
         spark.read.parquet(f"{root}/{name}").select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
-        for name in reports
+        for name in builders
     ]
     result = written[0]
     for w in written[1:]:
