@@ -106,9 +106,14 @@ def run_change_log(stream: DataFrame, log_dir: str, checkpoint: str, trigger: di
     run_batches(stream, write_changes, checkpoint, mode="update", trigger=trigger)
 
 
-def latest_changes(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of a change log (the current result table)."""
+def latest_changes(spark: SparkSession, log_dir: str, keys: list[str], upto_batch: int | None = None) -> DataFrame:
+    """The newest row per key of a change log (the current result table).
+
+    With ``upto_batch`` the table is as it stood after that micro-batch.
+    """
     log = spark.read.parquet(log_dir)
+    if upto_batch is not None:
+        log = log.where(F.col("batch_id") <= upto_batch)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
