@@ -118,6 +118,20 @@ def confidential_share_by_location(spark: SparkSession, tables_dir: str) -> Data
     return counts.withColumn("share", F.col("confidential") / F.col("postings"))
 
 
+def company_title_matrix(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Clean postings per (company, title) for the ``k`` employers with most postings.
+
+    The top-``k`` list has at most ``k`` rows, so it is broadcast to filter
+    the clean rows before the second count.
+    """
+    c = clean(spark, tables_dir)
+    top = ranking.top_by_count(c, "Company", k).select("Company", F.col("position").alias("company_rank"))
+    pairs = c.join(F.broadcast(top), "Company").groupBy("company_rank", "Company", "Title").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return pairs.select(F.col("company_rank").cast("int"), "Company", "Title", F.col("count").cast("bigint"))
+
+
 def title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles that differ only in case or spacing from another title.
 

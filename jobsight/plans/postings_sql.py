@@ -400,3 +400,13 @@ SELECT skill_a, skill_b, CAST(postings AS BIGINT) AS postings, postings / total.
        postings * total.n / (pa.n * pb.n) AS lift
 FROM pairs JOIN per_token pa ON pa.t = skill_a JOIN per_token pb ON pb.t = skill_b, total"""
 )
+
+COMPANY_TITLE_MATRIX_SQL = (
+    CLEAN_ROWS_SQL
+    + """, top AS (
+  SELECT Company, row_number() OVER (ORDER BY count(*) DESC, Company) AS company_rank
+  FROM clean GROUP BY Company ORDER BY count(*) DESC, Company LIMIT 10
+)
+SELECT CAST(top.company_rank AS INTEGER) AS company_rank, clean.Company, Title, CAST(count(*) AS BIGINT) AS count
+FROM clean JOIN top ON clean.Company = top.Company GROUP BY ALL"""
+)

@@ -32,6 +32,7 @@ CASES = [
     ("jobs_by_country", P.jobs_by_country, S.COUNTRY_RANKING_SQL),
     ("confidential_share_by_location", P.confidential_share_by_location, S.CONFIDENTIAL_SHARE_SQL),
     ("title_variants", P.title_variants, S.TITLE_VARIANTS_SQL),
+    ("company_title_matrix", P.company_title_matrix, S.COMPANY_TITLE_MATRIX_SQL),
     ("skill_demand", P.skill_demand, S.SKILL_RANKING_SQL),
     ("skill_demand_trimmed", P.skill_demand_trimmed, S.TRIMMED_SKILL_RANKING_SQL),
     ("skill_pairs", P.skill_pairs, S.SKILL_PAIRS_SQL),
