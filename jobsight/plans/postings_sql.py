@@ -410,3 +410,36 @@ COMPANY_TITLE_MATRIX_SQL = (
 SELECT CAST(top.company_rank AS INTEGER) AS company_rank, clean.Company, Title, CAST(count(*) AS BIGINT) AS count
 FROM clean JOIN top ON clean.Company = top.Company GROUP BY ALL"""
 )
+
+POSTINGS_FOR_YEAR_3_SQL = PARSED_ROWS_SQL + "SELECT * FROM parsed WHERE YearsExp = 3"
+
+
+def _issue(name: str, test: str) -> str:
+    return (
+        f"SELECT '{name}' AS issue, CAST(count(*) FILTER (WHERE {test}) AS BIGINT) AS pieces, "
+        f"CAST(count(DISTINCT id) FILTER (WHERE {test}) AS BIGINT) AS postings FROM pieces"
+    )
+
+
+_BLANK = f"regexp_full_match(p, '{WHITE_SPACE_CLASS}+')"
+SKILL_TOKEN_QUALITY_SQL = (
+    CLEAN_ROWS_SQL
+    + """, numbered AS (SELECT row_number() OVER () AS id, Skills FROM clean),
+pieces AS (SELECT id, unnest(string_split(Skills, ',')) AS p FROM numbered)
+"""
+    + "\nUNION ALL\n".join(
+        [
+            _issue("empty", "length(p) = 0"),
+            _issue("blank", f"length(p) > 0 AND {_BLANK}"),
+            _issue(
+                "padded",
+                f"length(p) > 0 AND NOT {_BLANK} AND regexp_matches(p, '^{WHITE_SPACE_CLASS}|{WHITE_SPACE_CLASS}$')",
+            ),
+            _issue("non_ascii", "regexp_matches(p, '[^\\x00-\\x7F]')"),
+        ]
+    )
+    + """
+UNION ALL
+SELECT 'no_comma_list', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM clean
+WHERE contains(Skills, ';') AND NOT contains(Skills, ',')"""
+)

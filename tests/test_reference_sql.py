@@ -4,6 +4,8 @@ import pytest
 
 from conftest import data_dir, duck_rows, rows_of
 from jobsight.plans import exports as X
+from jobsight.plans import ingest as IG
+from jobsight.plans import ingest_sql as IGS
 from jobsight.plans import feed as FD
 from jobsight.plans import feed_sql as FS
 from jobsight.plans import models as M
@@ -33,6 +35,9 @@ CASES = [
     ("confidential_share_by_location", P.confidential_share_by_location, S.CONFIDENTIAL_SHARE_SQL),
     ("title_variants", P.title_variants, S.TITLE_VARIANTS_SQL),
     ("company_title_matrix", P.company_title_matrix, S.COMPANY_TITLE_MATRIX_SQL),
+    ("postings_for_year", P.postings_for_year, S.POSTINGS_FOR_YEAR_3_SQL),
+    ("skill_token_quality", P.skill_token_quality, S.SKILL_TOKEN_QUALITY_SQL),
+    ("csv_header_check", IG.csv_header_check, IGS.HEADER_CHECK_SQL),
     ("skill_demand", P.skill_demand, S.SKILL_RANKING_SQL),
     ("skill_demand_trimmed", P.skill_demand_trimmed, S.TRIMMED_SKILL_RANKING_SQL),
     ("skill_pairs", P.skill_pairs, S.SKILL_PAIRS_SQL),
