@@ -48,23 +48,16 @@ def skills_per_posting(clean: DataFrame) -> DataFrame:
 def skill_pairs(clean: DataFrame) -> DataFrame:
     """Postings per unordered pair of different tokens listed together.
 
-    Each posting's distinct tokens are sorted and paired with a higher-order
-    array function, so pairs are generated inside the row that holds them and
-    counted with a partial aggregate; no join is used.
+    Each posting's distinct tokens are sorted; every token is exploded with
+    its index and paired with the tokens after it, so pairs are generated
+    inside the row that holds them (two code-generated explodes, no join)
+    and counted with a partial aggregate.
     """
     tokens = clean.select(F.array_sort(F.array_distinct(skill_tokens(SKILLS))).alias("_t"))
-    idx = F.sequence(F.lit(0), F.size("_t") - 1)
-    pairs = F.flatten(
-        F.transform(
-            idx,
-            lambda i: F.transform(
-                F.slice(F.col("_t"), i + 2, F.greatest(F.size("_t") - i - 1, F.lit(0))),
-                lambda b: F.struct(F.element_at(F.col("_t"), i + 1).alias("skill_a"), b.alias("skill_b")),
-            ),
-        )
-    )
-    exploded = tokens.where(F.size("_t") >= 2).select(F.explode(pairs).alias("_p")).select("_p.skill_a", "_p.skill_b")
-    return count_by(exploded, ["skill_a", "skill_b"], "postings")
+    firsts = tokens.select("_t", F.posexplode("_t").alias("_i", "skill_a"))
+    rest = F.slice("_t", F.col("_i") + 2, F.size("_t") - F.col("_i") - 1)
+    pairs = firsts.select("skill_a", F.explode(rest).alias("skill_b"))
+    return count_by(pairs, ["skill_a", "skill_b"], "postings")
 
 
 def skill_pair_lift(clean: DataFrame) -> DataFrame:
