@@ -10,16 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.skills import skill_pieces, skill_tokens
-from jobsight.functions.text import has_edge_white_space, has_non_ascii, is_blank
+from jobsight.functions.text import has_edge_white_space, has_non_ascii, is_blank, strip_white_space
 from jobsight.operators.ranking import by_count_then_key, count_by, with_position
 
 SKILLS = "Skills"
 
 
 def skill_mentions(clean: DataFrame, trim: bool = False, keep: list[str] | None = None) -> DataFrame:
-    """One row per token mention (``Skills`` holds the token), plus ``keep`` columns."""
+    """One row per token mention (``Skills`` holds the token), plus ``keep`` columns.
+
+    Pieces are exploded and empty ones filtered as rows, so the step stays in
+    generated code (no per-element lambdas).
+    """
     keep = keep or []
-    return clean.select(*keep, F.explode(skill_tokens(SKILLS, trim=trim)).alias(SKILLS))
+    pieces = clean.select(*keep, F.explode(skill_pieces(SKILLS)).alias(SKILLS))
+    if trim:
+        pieces = pieces.withColumn(SKILLS, strip_white_space(SKILLS))
+    return pieces.where(F.length(SKILLS) > 0)
 
 
 def skill_counts(clean: DataFrame, trim: bool = False) -> DataFrame:
