@@ -129,11 +129,17 @@ def clustering_inputs(clean: DataFrame, codes: dict[str, DataFrame] | None = Non
     table when already computed.
     """
     parsed_all = experience.parse_experience(clean)
-    k = experience.kmeans_k(parsed_all).first()["k"]
+    # k and the two code tables are independent jobs; run them side by side.
+    tasks = {"k": lambda: experience.kmeans_k(parsed_all).first()["k"]}
+    for field in TARGET_IDS:
+        if not codes or field not in codes:
+            tasks[field] = lambda field=field: modeling.value_codes(clean, field)
+    done = run_concurrently(tasks)
+    k = done["k"]
     split = modeling.split_postings(clean)
     rows = experience.parse_experience(split).where(F.col("is_train") & F.col(YEARS).isNotNull()).drop("is_train")
     for field, name in TARGET_IDS.items():
-        table = codes[field] if codes and field in codes else modeling.value_codes(clean, field)
+        table = codes[field] if codes and field in codes else done[field]
         rows = modeling.with_code(rows, table, field, name)
     return ClusteringInputs(rows, int(k))
 
