@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 # Unicode White_Space characters (no-break spaces included), as a regex class.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 _EDGE_SPACE = rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
-# A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$"
-# The same number with surrounding white space, captured in group 1.
+# A decimal number (optional sign, digits, optional fraction, optional exponent)
+# with surrounding white space; the number is captured in group 1.
 _PADDED_DECIMAL = rf"^[{WHITE_SPACE}]*([+-]?[0-9]+(?:[.][0-9]*)?(?:[eE][+-]?[0-9]+)?)[{WHITE_SPACE}]*$"
 
 
