@@ -178,6 +178,19 @@ def skills_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skills_by_experience(parsed(spark, tables_dir))
 
 
+def skills_by_location(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Skill-token mentions per location for the ``k`` locations with most clean postings.
+
+    The top-``k`` location list (at most ``k`` rows) is broadcast to keep only
+    those postings before tokens are counted.
+    """
+    c = clean(spark, tables_dir)
+    top = ranking.top_by_count(c, "Location", k).select("Location", F.col("position").alias("location_rank"))
+    mentions = skills.skill_mentions(c.join(F.broadcast(top), "Location"), keep=["location_rank", "Location"])
+    counts = ranking.count_by(mentions, ["location_rank", "Location", "Skills"])
+    return counts.select(F.col("location_rank").cast("int"), "Location", "Skills", F.col("count").cast("bigint"))
+
+
 def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter skill tokens (at least 1% of mentions) with bounded memory per task."""
     return heavy_hitter_skills(clean(spark, tables_dir))

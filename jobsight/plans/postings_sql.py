@@ -443,3 +443,16 @@ UNION ALL
 SELECT 'no_comma_list', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM clean
 WHERE contains(Skills, ';') AND NOT contains(Skills, ',')"""
 )
+
+SKILLS_BY_LOCATION_SQL = (
+    CLEAN_ROWS_SQL
+    + """, top AS (
+  SELECT Location, row_number() OVER (ORDER BY count(*) DESC, Location) AS location_rank
+  FROM clean GROUP BY Location ORDER BY count(*) DESC, Location LIMIT 10
+), tokens AS (
+  SELECT top.location_rank, clean.Location, unnest(string_split(""" + LOWER_SKILLS + """, ',')) AS t
+  FROM clean JOIN top ON clean.Location = top.Location
+)
+SELECT CAST(location_rank AS INTEGER) AS location_rank, Location, t AS Skills, CAST(count(*) AS BIGINT) AS count
+FROM tokens WHERE length(t) > 0 GROUP BY ALL"""
+)

@@ -35,6 +35,7 @@ CASES = [
     ("confidential_share_by_location", P.confidential_share_by_location, S.CONFIDENTIAL_SHARE_SQL),
     ("title_variants", P.title_variants, S.TITLE_VARIANTS_SQL),
     ("company_title_matrix", P.company_title_matrix, S.COMPANY_TITLE_MATRIX_SQL),
+    ("skills_by_location", P.skills_by_location, S.SKILLS_BY_LOCATION_SQL),
     ("postings_for_year", P.postings_for_year, S.POSTINGS_FOR_YEAR_3_SQL),
     ("skill_token_quality", P.skill_token_quality, S.SKILL_TOKEN_QUALITY_SQL),
     ("csv_header_check", IG.csv_header_check, IGS.HEADER_CHECK_SQL),
