@@ -13,7 +13,8 @@ Sinks are exactly-once across restarts:
   ``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
   replaces its own output instead of adding a second copy;
 * running aggregates are kept in the state store and emitted in update mode
-  as a change log; :func:`latest_changes` compacts the log to one row per key.
+  as a change log; :func:`latest_changes` reads the log as one row per key
+  and :func:`compact_change_log` stores that merged table.
 """
 
 from __future__ import annotations
@@ -117,3 +118,18 @@ def latest_changes(spark: SparkSession, log_dir: str, keys: list[str], upto_batc
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_change_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Store the current table (newest row per key of ``root/changes``) at ``root/current``.
+
+    Merging the change log into one row per key is the upsert: inserted keys
+    appear, updated keys take their newest values.  Streaming jobs compact
+    when a run ends; a job left running compacts on whatever schedule the
+    caller chooses, while readers can always compute the same table from the
+    log.  Returns the stored table.
+    """
+    from jobsight.sources.sinks import read_table, write_table
+
+    write_table(latest_changes(spark, f"{root}/changes", keys), f"{root}/current")
+    return read_table(spark, f"{root}/current")
