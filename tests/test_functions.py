@@ -24,7 +24,7 @@ def one(spark, value, expr, schema="v string"):
 
 @pytest.mark.parametrize(
     "text,value",
-    [("5", 5.0), (" 3", 3.0), ("-2", -2.0), ("1e2", 100.0), ("1.", 1.0), ("+7.25", 7.25), (" 12　", 12.0),
+    [("5", 5.0), (" 3", 3.0), ("-2", -2.0), ("1e2", 100.0), ("1.", 1.0), ("+7.25", 7.25), ("\u00a012\u3000", 12.0),
      (".5", None), ("abc", None), ("3-5 Yrs", None), ("1,5", None), ("", None), (None, None)],
 )
 def test_decimal_value(spark, text, value):
