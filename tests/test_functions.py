@@ -41,12 +41,12 @@ def test_shorten_counts_characters(spark, text, short):
 
 
 def test_white_space_helpers(spark):
-    assert one(spark, "  sql\t", strip_white_space) == "sql"
-    assert one(spark, "  ", is_blank) is True
+    assert one(spark, "\u00a0 sql\t", strip_white_space) == "sql"
+    assert one(spark, " \u00a0", is_blank) is True
     assert one(spark, "", is_blank) is False
     assert one(spark, " sql", has_edge_white_space) is True
     assert one(spark, "s ql", has_edge_white_space) is False
-    assert one(spark, "  Senior  Data   ENGINEER ", normalize_spacing_and_case) == "senior data engineer"
+    assert one(spark, "  Senior\u00a0 Data   ENGINEER ", normalize_spacing_and_case) == "senior data engineer"
 
 
 def test_skill_tokens_keep_padding_and_drop_empties(spark):
