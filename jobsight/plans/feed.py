@@ -43,6 +43,11 @@ def daily_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.daily_top_skills(events(spark, tables_dir))
 
 
+def skill_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill-token mentions per crawl month, to see which skills rise or fall."""
+    return FD.monthly_skill_mentions(events(spark, tables_dir))
+
+
 def score_feed_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the title-code regression fitted on postings to the feed's parsed years."""
     clean = materialize(clean_postings(read_postings(spark, tables_dir)))

@@ -167,3 +167,12 @@ COHORT_EXPORT_SQL = (
     + PARSED_YEARS_EXPR
     + ") IS NOT NULL"
 )
+
+SKILL_TREND_BY_MONTH_SQL = (
+    EVENTS_CTE
+    + f"""SELECT CAST(date_trunc('month', {DAY_EXPR}) AS DATE) AS month, t AS Skills, CAST(count(*) AS BIGINT) AS count
+FROM (
+  SELECT scraped_at, unnest(string_split({LOWER_SKILLS}, ',')) AS t
+  FROM ev WHERE scraped_at IS NOT NULL AND {COMPLETE_FEED}
+) WHERE length(t) > 0 GROUP BY ALL"""
+)

@@ -75,6 +75,7 @@ CASES = [
     ("first_seen_companies_batch", FD.first_seen_companies, FS.FIRST_SEEN_COMPANIES_SQL),
     ("daily_top_skills", FD.daily_top_skills, FS.DAILY_TOP_SKILLS_SQL),
     ("score_feed_experience", FD.score_feed_experience, FS.SCORE_FEED_EXPERIENCE_SQL),
+    ("skill_trend_by_month", FD.skill_trend_by_month, FS.SKILL_TREND_BY_MONTH_SQL),
     ("feed_dedup_events", ST.feed_dedup_events, FS.FEED_DEDUP_SQL),
     ("stream_clean_append", ST.stream_clean_append, FS.STREAM_CLEAN_SQL),
     ("stream_company_counts", ST.stream_company_counts, FS.STREAM_COMPANY_COUNTS_SQL),
