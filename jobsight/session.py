@@ -55,6 +55,38 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet into the shared checkpoint folder and read it back.
+
+    Like ``materialize`` this cuts the lineage and survives lost executors;
+    later reads also take only the columns they need.  ``release`` removes the
+    files; otherwise they go when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    folder, files = _folder(spark, path)
+    files.deleteOnExit(folder)
+    back = spark.read.schema(df.schema).parquet(path)
+    back._stored_at = path
+    return back
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind DataFrames that ``store`` returned; nothing may read them afterwards."""
+    for df in frames:
+        path = getattr(df, "_stored_at", None)
+        if path is not None:
+            folder, files = _folder(df.sparkSession, path)
+            files.delete(folder, True)
+            df._stored_at = None
+
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:
     """Run independent actions (``name -> zero-argument callable``) from several threads.
 
