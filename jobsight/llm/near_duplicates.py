@@ -11,10 +11,11 @@ a probability equal to their likeness.  Arrivals later than the time by which
 all slots are full can be skipped, so long texts cost little more than reading.
 
 Texts that agree in all slots of a band meet in a bucket.  Buckets name
-candidates only: every link is verified on the whole texts.  A bucket never
-yields all of its pairs.  Its smallest member is compared with the others, then
-leaves, and only members that verified links don't connect yet are compared
-again; once few are left, they are compared with each other.
+candidates only: pairs whose signatures differ too much are dropped, and every
+link is verified on the whole texts.  A bucket doesn't yield all of its pairs.
+Its first member is compared with the others, then leaves; after that, only
+members that verified links don't connect yet are compared, as many at a time as
+the number of texts allows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.llm.graphs import components
@@ -31,15 +32,15 @@ from jobsight.llm.words import scramble, shingles, words_of
 from jobsight.session import release, store
 
 BANDS, ROWS = 20, 5  # a pair at similarity 0.8 meets in some band with probability 0.9996
-FEW = 64  # members left in a bucket that are all compared with each other
-PAIRS_PER_TEXT = 4  # larger buckets are too, if all these pairs are no more than this many per text
+PAIRS_PER_TEXT = 16  # pairs compared in one round, at most, but for a bucket's first member
+LIKELY = 62  # of the 100 slots; at similarity 0.8 fewer agree in three of a million pairs
 BROADCAST_ROWS = 500_000
 _U = np.uint64
 
 
-def band_keys(texts: pa.Array) -> np.ndarray:
-    """A bucket key per text and band, shape (texts, BANDS); texts without words get zeros."""
-    out = np.zeros((len(texts), BANDS), np.uint64)
+def band_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket key per text and band, and a byte per text and slot; texts without words get zeros."""
+    out, sketch = np.zeros((len(texts), BANDS), np.uint64), np.zeros((len(texts), BANDS * ROWS), np.uint8)
     for words in words_of(texts):
         found = words.per_text() > 0
         slots = _signatures(*shingles(words), words.last - words.first)
@@ -47,7 +48,8 @@ def band_keys(texts: pa.Array) -> np.ndarray:
         for j in range(ROWS):
             keys = scramble(keys ^ slots[:, j * BANDS : (j + 1) * BANDS])
         out[words.first : words.last] = np.where(found[:, None], scramble(keys + np.arange(BANDS, dtype=np.uint64)), _U(0))
-    return out
+        sketch[words.first : words.last] = slots >> _U(56)
+    return out, sketch
 
 
 def _signatures(shingle: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -87,8 +89,11 @@ def _first_arrivals(element, text, weight, horizon) -> tuple[np.ndarray, np.ndar
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Probability Jaccard similarity of two multisets of shingle hashes."""
-    a, x = np.unique(a, return_counts=True)
-    b, y = np.unique(b, return_counts=True)
+    return _likeness(np.unique(a, return_counts=True), np.unique(b, return_counts=True))
+
+
+def _likeness(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
+    (a, x), (b, y) = one, other
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     if not len(i):
         return 0.0
@@ -104,8 +109,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 def _alike(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [_shingles_by_text(batch.column(c)) for c in ("text_a", "text_b")]
-            keep = [likeness(x, y) >= threshold for x, y in zip(*sides, strict=True)]
+            sides = []
+            for side in ("a", "b"):  # a text in several pairs is read once
+                _, first, pair = np.unique(batch.column(side).to_numpy(), return_index=True, return_inverse=True)
+                sets = [np.unique(x, return_counts=True) for x in _shingles_by_text(batch.column(f"text_{side}").take(pa.array(first)))]
+                sides.append([sets[i] for i in pair])
+            keep = [_likeness(x, y) >= threshold for x, y in zip(*sides, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return verify
@@ -119,9 +128,17 @@ def _shingles_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = band_keys(batch.column("text")).view(np.int64)
+        keys, sketch = band_keys(batch.column("text"))
+        keys = keys.view(np.int64)
         bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"), bands], ["id", "digest", "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"), bands, pa.array([x.tobytes() for x in sketch], pa.binary())], ["id", "digest", "bands", "sketch"])
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose signatures agree in enough slots."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch_a", "sketch_b"))
+        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LIKELY))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -138,53 +155,38 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.when(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.md5(text_col))).alias("digest"),
         F.col(text_col).alias("text"),
     )
-    keyed = texts.where("digest is not null").mapInArrow(_keyed, f"id {key_type}, digest binary, bands array<bigint>")
+    keyed = texts.where("digest is not null").mapInArrow(_keyed, f"id {key_type}, digest binary, bands array<bigint>, sketch binary")
     keyed = store(keyed.withColumn("node", F.monotonically_increasing_id()), "signatures")
     distinct = keyed.groupBy("digest").agg(F.min("node").alias("node"), F.min("id").alias("lowest"))
     distinct = store(distinct, "distinct-texts")
 
     members = keyed.join(distinct.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("bucket"))
-    links, open_buckets, used = None, None, [keyed, distinct]
-    texts_in_all = distinct.count()
+    links, live, used = None, members.withColumn("label", F.col("node")), [keyed, distinct]
+    most, leaders = PAIRS_PER_TEXT * distinct.count(), 1
     while True:
-        if links is None:
-            live = members.withColumn("label", F.col("node"))
-        else:
-            labels = store(components(links), "labels")
-            used.append(labels)
-            live = open_buckets.join(labels.withColumnRenamed("label", "joined"), "node", "left")
-            live = live.select("node", "bucket", F.coalesce("joined", "node").alias("label"))
-        heads = live.groupBy("bucket").agg(F.min_by(F.struct("node", "label"), "node").alias("head"), F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("size"))
-        heads = heads.where("lo <> hi").select("bucket", "head", "size")
-        heads = store(heads, "heads")
+        # Buckets whose members aren't all connected yet.
+        heads = live.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("bucket")
         apart = store(live.join(heads, "bucket"), "buckets")
-        used += [heads, apart]
-        few = F.col("size") <= FEW
-        if links is not None:
-            left = heads.agg(F.sum(F.expr("size * (size - 1) / 2"))).first()[0] or 0
-            few = F.lit(True) if left <= PAIRS_PER_TEXT * texts_in_all else few
-        led = apart if links is None else apart.where(~few)
-        pairs = led.where("node <> head.node and label <> head.label").select(F.col("head.node").alias("a"), F.col("node").alias("b"))
+        used.append(apart)
         if links is not None:
-            few = apart.where(few)
-            other = few.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"))
-            pairs = pairs.union(few.join(other, "bucket").where("node < b and label <> label_b").select(F.col("node").alias("a"), "b"))
-        pairs = store(pairs.distinct(), "pairs")
-        used.append(pairs)
-        if pairs.isEmpty():
-            break
+            leaders = max(1, most // max(1, apart.count()))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        led = apart.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
+        pairs = apart.join(led, "bucket").where("a < node and label <> label_a").select("a", F.col("node").alias("b")).distinct()
+        pairs = store(_promising(pairs, keyed), "pairs")
         found = store(_verified(pairs, texts, keyed, threshold), "links")
-        used.append(found)
-        open_buckets = led.where("node <> head.node").select("node", "bucket")
         links = found if links is None else links.union(found)
+        last = led.groupBy("bucket").agg(F.max("a").alias("last"))
+        rest = store(apart.join(last, "bucket").where("node > last").select("node", "bucket"), "rest")
+        used += [pairs, found, rest]
+        if rest.isEmpty():
+            break
+        labels = store(components(links), "labels")
+        used.append(labels)
+        live = rest.join(labels, "node", "left").select("node", "bucket", F.coalesce("label", "node").alias("label"))
 
-    classes = distinct
-    if links is not None:
-        classes = distinct.join(components(links), "node", "left")
-        lowest = classes.groupBy(F.coalesce("label", "node").alias("root")).agg(F.min("lowest").alias("class_id"))
-        classes = classes.withColumn("root", F.coalesce("label", "node")).join(lowest, "root")
-    else:
-        classes = classes.withColumn("class_id", F.col("lowest"))
+    classes = distinct.join(components(links), "node", "left").withColumn("root", F.coalesce("label", "node"))
+    classes = classes.join(classes.groupBy("root").agg(F.min("lowest").alias("class_id")), "root")
     classes = store(classes.select("digest", "class_id"), "classes")
     plain = texts.select("id", "digest")
     out = plain.where("digest is not null").join(classes, "digest").select("id", "class_id")
@@ -193,12 +195,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return out.withColumnRenamed("id", id_col)
 
 
+def _small(side: DataFrame) -> DataFrame:
+    """``side``, to be broadcast if it has few rows."""
+    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+
+
+def _promising(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The pairs of nodes whose signatures are alike."""
+    pairs = store(pairs, "candidates")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sketches = _small(store(keyed.select("node", "sketch").join(nodes, "node", "left_semi"), "sketches"))
+    both = pairs.join(sketches.selectExpr("node as a", "sketch as sketch_a"), "a").join(sketches.selectExpr("node as b", "sketch as sketch_b"), "b")
+    return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_likely, "a bigint, b bigint")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, keyed: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes whose whole texts reach ``threshold``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = store(keyed.select("node", F.col("id").alias("id_n"), F.col("digest").alias("digest_n")).join(wanted, "node", "left_semi"), "wanted")
-    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    full = texts.join(side, F.expr("digest = digest_n and id <=> id_n")).select("node", "text")
+    full = texts.join(_small(wanted), F.expr("digest = digest_n and id <=> id_n")).select("node", "text")
     full = store(full.dropDuplicates(["node"]), "candidates")
     both = pairs.join(full.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(full.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
