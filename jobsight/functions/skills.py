@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobsight.functions import text
 from jobsight.functions.text import strip_white_space
 
 SKILL_SEPARATOR = ","
@@ -13,7 +14,7 @@ SKILL_SEPARATOR = ","
 def skill_pieces(skills: Column | str, lower: bool = True) -> Column:
     """All pieces between commas, empty ones included, optionally lower-cased."""
     skills = F.col(skills) if isinstance(skills, str) else skills
-    return F.split(F.lower(skills) if lower else skills, SKILL_SEPARATOR, -1)
+    return F.split(text.lower(skills) if lower else skills, SKILL_SEPARATOR, -1)
 
 
 def skill_tokens(skills: Column | str, trim: bool = False) -> Column:

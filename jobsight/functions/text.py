@@ -67,7 +67,12 @@ def shorten(c: Column | str, width: int = 20) -> Column:
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width - 3), F.lit("..."))).otherwise(c)
 
 
+def lower(c: Column | str) -> Column:
+    """Lower case by the Unicode mapping, whatever locale the executors run in."""
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
+
+
 def normalize_spacing_and_case(c: Column | str) -> Column:
     """Trim, collapse inner white space runs to one space, and lower-case."""
     inner = F.regexp_replace(strip_white_space(c), rf"[{WHITE_SPACE}]+", " ")
-    return F.lower(inner)
+    return lower(inner)

@@ -15,7 +15,7 @@ from jobsight.operators import cleaning
 from jobsight.operators.cleaning import clean_postings
 from jobsight.operators.experience import parse_experience
 from jobsight.schema import POSTING_FIELDS
-from jobsight.session import work_dir
+from jobsight.session import path_exists, work_dir
 from jobsight.sources.sinks import append_new_rows, read_table, write_table
 from jobsight.sources.tables import read_feed, read_postings
 
@@ -56,17 +56,21 @@ def cohort_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     rows = parsed.where(F.col("YearsExp").isNotNull())
     # Written from the input partitions, so a hot year is spread over many tasks and files.
     write_table(rows, path, partition_by=["YearsExp"])
-    return read_table(spark, path).select(*POSTING_FIELDS)
+    # Without a parsable year there are no files to take the schema from.
+    return spark.read.schema(rows.schema).parquet(path).select(*POSTING_FIELDS)
 
 
 def incremental_clean_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the clean postings, then append the feed's new complete rows once.
+    """Add the feed's new complete rows to the stored clean table.
 
     The batch is the eight posting fields of every feed row (redeliveries
-    included).  Applying the same batch again adds nothing.
+    included).  The postings are cleaned and stored only if ``out_dir`` has no
+    clean table yet; rows it holds already stay as they are, and applying the
+    same batch again adds nothing.
     """
     path = f"{_out(spark, out_dir, 'incremental')}/clean_postings"
-    write_table(clean_postings(read_postings(spark, tables_dir)), path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(clean_postings(read_postings(spark, tables_dir)), path)
     batch = read_feed(spark, tables_dir).select(*POSTING_FIELDS).where(all_filled(POSTING_FIELDS))
     append_new_rows(spark, batch, path, POSTING_FIELDS)
     return read_table(spark, path)

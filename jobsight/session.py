@@ -82,6 +82,12 @@ def release(*frames: DataFrame) -> None:
             df._stored_at = None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; storage errors are raised, not taken for absence."""
+    folder, files = _folder(spark, path)
+    return files.exists(folder)
+
+
 def _folder(spark: SparkSession, path: str):
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())

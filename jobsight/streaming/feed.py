@@ -1,10 +1,10 @@
 """The crawl feed as a Structured Streaming source, and restart-safe sinks.
 
 Crawl files land in a folder; the stream picks up every file matching a
-pattern.  Redeliveries are exact copies of an event and arrive shortly after
-it, so they are dropped with ``dropDuplicatesWithinWatermark`` on
-``event_id``: the watermark on ``received_at`` (the arrival clock) bounds the
-state to the events of the last ``delay``.
+pattern.  Redeliveries are exact copies of an event and are dropped by their
+``event_id``.  The state keeps every id seen, one number per event, and has no
+watermark: files may arrive in any order, and a watermark would discard all
+events behind it, not only copies.
 
 Sinks are exactly-once across restarts:
 
@@ -43,7 +43,7 @@ FEED_FILES = "posting_feed*.parquet"
 # the data, so by default it lives in RocksDB on local disk instead of the JVM heap.
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# How long after its arrival a redelivered copy of an event may still come.
+# How far the arrival clock is set back when a day is declared final.
 REDELIVERY_DELAY = "1 day"
 
 
@@ -57,9 +57,9 @@ def read_feed_stream(
     return reader.parquet(source_dir)
 
 
-def distinct_event_stream(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each event once; state for an event is kept for ``delay`` of arrival time."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+def distinct_event_stream(stream: DataFrame) -> DataFrame:
+    """Each event once, in whatever order files arrive."""
+    return stream.dropDuplicates(["event_id"])
 
 
 def _start(spark: SparkSession, writer, trigger: dict | None):

@@ -125,8 +125,8 @@ def brute_ingest(files):
                     good.append((name, start) + tuple(values[at[f]] for f in POSTING_FIELDS))
                 else:
                     bad.append((name, start))
-        if record:
-            bad.append((name, start))
+        if record:  # an unclosed quote: every line that it swallows
+            bad += [(name, n) for n in range(start, lines[-1][0] + 1)]
     return sorted(good, key=repr), sorted(bad)
 
 
