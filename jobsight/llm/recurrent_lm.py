@@ -286,7 +286,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     shapes = [(KNOWN + GROUPS, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN + 1, CLASS + GROUPS), (CLASS, HIDDEN + 1, CLASS)]
     weights = sorted(sample.coalesce(1).mapInArrow(fit, "weights binary, part bigint").collect(), key=lambda r: r.part)
-    net = Network(*(np.frombuffer(r.weights, np.float32).reshape(s) for r, s in zip(weights, shapes, strict=True)))
+    if weights:
+        net = Network(*(np.frombuffer(r.weights, np.float32).reshape(s) for r, s in zip(weights, shapes, strict=True)))
+    else:  # no training documents
+        net = train([], frequency)
     sent = spark.sparkContext.broadcast((net, vocabulary, np.log10(group_sums)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -193,7 +193,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
         return ToxicityModel([], [-20.0, 0.0, 0.0, 0.0, 0.0])
     found = spark_rows.mapInArrow(_stem_counts, "stem string, toxic bigint, other bigint")
     found = found.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).persist()
-    leaning = F.col("toxic") / n[1] > 10 * F.col("other") / n[0]
+    leaning = F.col("toxic") / n[1] > 2 * F.col("other") / n[0]
     top = found.where(leaning & (F.col("toxic") > 2)).orderBy(F.desc("toxic"), "stem").limit(5000).collect()
     toxic_rows = spark_rows.where("toxic = 1").select("text")
     settings = toxic_rows.mapInArrow(_settings({r.stem for r in top}), "stem string, before string").distinct().groupBy("stem").count()
