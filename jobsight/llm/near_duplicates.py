@@ -13,9 +13,11 @@ all slots are full can be skipped, so long texts cost little more than reading.
 Texts that agree in all slots of a band meet in a bucket.  Buckets name
 candidates only: pairs whose signatures differ too much are dropped, and every
 link is verified on the whole texts.  A bucket doesn't yield all of its pairs.
-Its first member is compared with the others, then leaves; after that, only
-members that verified links don't connect yet are compared, as many at a time as
-the number of texts allows.
+First, its first member is compared with the others, which connects most groups
+of copies.  Buckets with members that verified links don't connect go on with a
+finer signature, compared in blocks of bounded size inside the tasks: each member
+names its nearest texts, and once those links are verified, every pair that is
+likely and still unconnected.
 """
 
 from __future__ import annotations
@@ -32,8 +34,11 @@ from jobsight.llm.words import scramble, shingles, words_of
 from jobsight.session import release, store
 
 BANDS, ROWS = 20, 5  # a pair at similarity 0.8 meets in some band with probability 0.9996
-PAIRS_PER_TEXT = 16  # pairs compared in one round, at most, but for a bucket's first member
-LIKELY = 62  # of the 100 slots; at similarity 0.8 fewer agree in three of a million pairs
+LIKELY = 62 / 100  # share of equal slots; at similarity 0.8 fewer agree in about ten of a million pairs
+FINE_SLOTS, FINE_LIKELY = 512, 0.72  # the same for the finer signature
+BLOCK = 512  # texts on each side of a comparison
+PARTS = 8  # elements that each run of words counts as there: likeness stays the same, short texts need fewer arrivals each
+NEAREST = 3  # texts of a block that each text names first
 BROADCAST_ROWS = 500_000
 _U = np.uint64
 
@@ -52,15 +57,14 @@ def band_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, sketch
 
 
-def _signatures(shingle: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+def _signatures(shingle: np.ndarray, text: np.ndarray, n: int, slots: int = BANDS * ROWS) -> np.ndarray:
     """ProbMinHash signatures: for each text and slot the element that arrives first."""
-    slots = BANDS * ROWS
     sig = np.zeros((n, slots), np.uint64)
     _, at, weight = np.unique(shingle ^ scramble(text.astype(np.uint64)), return_index=True, return_counts=True)
     element, text = shingle[at], text[at]
     horizon = slots * (np.log(slots) + 2) / np.maximum(np.bincount(text, weight, n), 1)
     while len(element):
-        part, full = _first_arrivals(element, text, weight, horizon)
+        part, full = _first_arrivals(element, text, weight, horizon, slots)
         sig[full] = part[full]
         left = ~full[text]  # in these texts a slot is still empty: wait longer
         element, text, weight = element[left], text[left], weight[left]
@@ -68,9 +72,9 @@ def _signatures(shingle: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return sig
 
 
-def _first_arrivals(element, text, weight, horizon) -> tuple[np.ndarray, np.ndarray]:
+def _first_arrivals(element, text, weight, horizon, slots) -> tuple[np.ndarray, np.ndarray]:
     """Each slot's first element among the arrivals before each text's horizon, and which texts have no empty slot."""
-    n, slots = len(horizon), BANDS * ROWS
+    n = len(horizon)
     first, sig = np.full(n * slots, np.inf), np.zeros(n * slots, np.uint64)
     time, until, base, draw = np.zeros(len(element)), horizon[text], text * slots, scramble(element)
     while True:  # one arrival of every element that still has one in time
@@ -138,7 +142,49 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree in enough slots."""
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch_a", "sketch_b"))
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LIKELY))
+        yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LIKELY))
+
+
+def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The finer signature of each text, a byte per slot."""
+    for batch in batches:
+        for words in words_of(batch.column("text")):
+            for first in range(words.first, words.last, BLOCK):
+                last = min(first + BLOCK, words.last)
+                inside = (words.text >= first - words.first) & (words.text < last - words.first)
+                part = words._replace(first=first, last=last, hashes=words.hashes[inside], text=words.text[inside] - (first - words.first))
+                hashes, text = shingles(part)
+                hashes = scramble(hashes[:, None] + np.arange(PARTS, dtype=np.uint64)).ravel()
+                sketch = (_signatures(hashes, np.repeat(text, PARTS), last - first, FINE_SLOTS) >> _U(56)).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([batch.column("node")[first:last], pa.array([x.tobytes() for x in sketch], pa.binary())], ["node", "fine"])
+
+
+def _side(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes, labels and signatures of a block."""
+    node, label, fine = rows.values.flatten()
+    return node.to_numpy(), label.to_numpy(), np.frombuffer(b"".join(fine.to_pylist()), np.uint8).reshape(-1, FINE_SLOTS)
+
+
+def _near_in_blocks(nearest: int | None):
+    """Likely pairs with different labels between two blocks; with ``nearest``, only that many for each text of the first."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, others in zip(batch.column("rows"), batch.column("others"), strict=True):
+                (node, label, fine), (node_b, label_b, fine_b) = _side(rows), _side(others)
+                pairs = [np.zeros((0, 2), np.int64)]
+                for a, its_label, its_fine in zip(node, label, fine, strict=True):
+                    apart = np.flatnonzero(label_b != its_label)
+                    same = np.count_nonzero(fine_b[apart] == its_fine, axis=1)
+                    likely = np.flatnonzero(same >= FINE_LIKELY * FINE_SLOTS)
+                    if nearest is not None and len(likely) > nearest:
+                        likely = likely[np.argsort(-same[likely], kind="stable")[:nearest]]
+                    b = node_b[apart[likely]]
+                    pairs.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
+                found = np.concatenate(pairs)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return compare
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -161,29 +207,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     distinct = store(distinct, "distinct-texts")
 
     members = keyed.join(distinct.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("bucket"))
-    links, live, used = None, members.withColumn("label", F.col("node")), [keyed, distinct]
-    most, leaders = PAIRS_PER_TEXT * distinct.count(), 1
-    while True:
-        # Buckets whose members aren't all connected yet.
-        heads = live.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("bucket")
-        apart = store(live.join(heads, "bucket"), "buckets")
-        used.append(apart)
-        if links is not None:
-            leaders = max(1, most // max(1, apart.count()))
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        led = apart.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-        pairs = apart.join(led, "bucket").where("a < node and label <> label_a").select("a", F.col("node").alias("b")).distinct()
-        pairs = store(_promising(pairs, keyed), "pairs")
-        found = store(_verified(pairs, texts, keyed, threshold), "links")
-        links = found if links is None else links.union(found)
-        last = led.groupBy("bucket").agg(F.max("a").alias("last"))
-        rest = store(apart.join(last, "bucket").where("node > last").select("node", "bucket"), "rest")
-        used += [pairs, found, rest]
-        if rest.isEmpty():
-            break
+    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = store(members.join(heads, "bucket"), "buckets")
+    pairs = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = store(_promising(pairs, keyed), "pairs")
+    links = store(_verified(pairs, texts, keyed, threshold), "links")
+    used, fine = [keyed, distinct, members, pairs, links], None
+    for nearest in (NEAREST, None):
         labels = store(components(links), "labels")
-        used.append(labels)
-        live = rest.join(labels, "node", "left").select("node", "bucket", F.coalesce("label", "node").alias("label"))
+        apart = store(_unconnected(members, labels), "unconnected")
+        used += [labels, apart]
+        if apart.isEmpty():
+            break
+        if fine is None:
+            fine = store(_texts_of(apart.select("node").distinct(), texts, keyed).mapInArrow(_fine, "node bigint, fine binary"), "signatures")
+            used.append(fine)
+        pairs = store(_block_pairs(apart, fine).mapInArrow(_near_in_blocks(nearest), "a bigint, b bigint").distinct(), "pairs")
+        found = store(_verified(pairs, texts, keyed, threshold), "links")
+        links = links.union(found)
+        used += [pairs, found]
 
     classes = distinct.join(components(links), "node", "left").withColumn("root", F.coalesce("label", "node"))
     classes = classes.join(classes.groupBy("root").agg(F.min("lowest").alias("class_id")), "root")
@@ -209,12 +251,41 @@ def _promising(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
     return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_likely, "a bigint, b bigint")
 
 
+def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members, but for the first, of buckets in which links don't connect all of these; ``other``: not connected to the first."""
+    labels = _small(labels)
+    known = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    known = known.join(labels.select(F.col("node").alias("head"), F.col("label").alias("main")), "head", "left")
+    known = known.where("node <> head").withColumn("other", F.col("label") != F.coalesce("main", "head"))
+    sizes = known.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count_if("other").alias("others"), F.count_if(~F.col("other")).alias("mains"))
+    return known.select("bucket", "node", "label", "other").join(sizes.where("lo <> hi").drop("lo", "hi"), "bucket")
+
+
+def _block_pairs(apart: DataFrame, fine: DataFrame) -> DataFrame:
+    """Blocks of each bucket side by side, but for two blocks of members that are connected to the first.
+
+    Members fall into blocks by a hash, so a block holds about ``BLOCK`` of them at most and
+    a large bucket spreads over many tasks.
+    """
+    first = F.ceil(F.col("mains") / BLOCK)  # blocks of connected members come first
+    count = F.greatest(F.when(F.col("other"), F.ceil(F.col("others") / BLOCK)).otherwise(first), F.lit(1))
+    place = F.pmod(F.xxhash64("node"), count) + F.when(F.col("other"), first).otherwise(0)
+    blocks = apart.withColumn("place", place).join(_small(fine), "node")
+    blocks = store(blocks.groupBy("bucket", "place", "other").agg(F.collect_list(F.struct("node", "label", "fine")).alias("rows")), "blocks")
+    left = blocks.where("other").select("bucket", F.explode(F.expr("sequence(0, place)")).alias("place"), "rows")
+    return left.join(blocks.select("bucket", "place", F.col("rows").alias("others")), ["bucket", "place"]).select("rows", "others")
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``(node, text)`` for each of ``nodes``."""
+    wanted = keyed.select("node", F.col("id").alias("id_n"), F.col("digest").alias("digest_n")).join(nodes, "node", "left_semi")
+    wanted = _small(store(wanted, "wanted"))
+    return texts.join(wanted, F.expr("digest = digest_n and id <=> id_n")).select("node", "text").dropDuplicates(["node"])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, keyed: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes whose whole texts reach ``threshold``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = store(keyed.select("node", F.col("id").alias("id_n"), F.col("digest").alias("digest_n")).join(wanted, "node", "left_semi"), "wanted")
-    full = texts.join(_small(wanted), F.expr("digest = digest_n and id <=> id_n")).select("node", "text")
-    full = store(full.dropDuplicates(["node"]), "candidates")
+    full = store(_texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts, keyed), "candidates")
     both = pairs.join(full.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(full.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_alike(threshold), "a bigint, b bigint")
