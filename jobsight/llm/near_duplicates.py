@@ -15,9 +15,9 @@ candidates only: pairs whose signatures differ too much are dropped, and every
 link is verified on the whole texts.  A bucket doesn't yield all of its pairs.
 First, its first member is compared with the others, which connects most groups
 of copies.  Buckets with members that verified links don't connect go on with a
-finer signature, compared in blocks of bounded size inside the tasks: each member
-names its nearest texts, and once those links are verified, every pair that is
-likely and still unconnected.
+finer signature, compared in blocks of bounded size inside the tasks.  These verify
+every likely pair that isn't connected yet and return only links that connect
+something, so their number grows with the texts and not with the pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.llm.graphs import components
@@ -36,9 +36,8 @@ from jobsight.session import release, store
 BANDS, ROWS = 20, 5  # a pair at similarity 0.8 meets in some band with probability 0.9996
 LIKELY = 62 / 100  # share of equal slots; at similarity 0.8 fewer agree in about ten of a million pairs
 FINE_SLOTS, FINE_LIKELY = 512, 0.72  # the same for the finer signature
-BLOCK = 512  # texts on each side of a comparison
+BLOCK, BLOCK_BYTES = 512, 4 << 20  # texts on each side of a comparison, and bytes of their runs of words
 PARTS = 8  # elements that each run of words counts as there: likeness stays the same, short texts need fewer arrivals each
-NEAREST = 3  # texts of a block that each text names first
 BROADCAST_ROWS = 500_000
 _U = np.uint64
 
@@ -146,42 +145,53 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The finer signature of each text, a byte per slot."""
+    """The finer signature of each text, a byte per slot, and its runs of words: their hashes, then their counts."""
     for batch in batches:
         for words in words_of(batch.column("text")):
             for first in range(words.first, words.last, BLOCK):
-                last = min(first + BLOCK, words.last)
-                inside = (words.text >= first - words.first) & (words.text < last - words.first)
-                part = words._replace(first=first, last=last, hashes=words.hashes[inside], text=words.text[inside] - (first - words.first))
-                hashes, text = shingles(part)
-                hashes = scramble(hashes[:, None] + np.arange(PARTS, dtype=np.uint64)).ravel()
-                sketch = (_signatures(hashes, np.repeat(text, PARTS), last - first, FINE_SLOTS) >> _U(56)).astype(np.uint8)
-                yield pa.RecordBatch.from_arrays([batch.column("node")[first:last], pa.array([x.tobytes() for x in sketch], pa.binary())], ["node", "fine"])
-
-
-def _side(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes, labels and signatures of a block."""
-    node, label, fine = rows.values.flatten()
-    return node.to_numpy(), label.to_numpy(), np.frombuffer(b"".join(fine.to_pylist()), np.uint8).reshape(-1, FINE_SLOTS)
-
-
-def _near_in_blocks(nearest: int | None):
-    """Likely pairs with different labels between two blocks; with ``nearest``, only that many for each text of the first."""
-
+                n = min(first + BLOCK, words.last) - first
+                inside = (words.text >= first - words.first) & (words.text < first - words.first + n)
+                hashes, text = shingles(words._replace(hashes=words.hashes[inside], text=words.text[inside] - (first - words.first), first=first, last=first + n))
+                sets = [np.unique(x, return_counts=True) for x in np.split(hashes, np.searchsorted(text, np.arange(1, n)))]
+                parts = scramble(hashes[:, None] + np.arange(PARTS, dtype=np.uint64)).ravel()
+                sketch = (_signatures(parts, np.repeat(text, PARTS), n, FINE_SLOTS) >> _U(56)).astype(np.uint8)
+                runs = [x.tobytes() + count.astype(np.int64).tobytes() for x, count in sets]
+                columns = [batch.column("node")[first : first + n], pa.array([x.tobytes() for x in sketch], pa.binary()), pa.array(runs, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "fine", "runs"])
+
+
+class _Block:
+    """Texts of one side of a comparison."""
+
+    def __init__(self, rows: pa.ListScalar):
+        node, label, bands, fine, runs = rows.values.flatten()
+        self.node, self.label = node.to_numpy(), label.to_numpy().copy()
+        self.bands = bands.flatten().to_numpy().reshape(-1, BANDS)
+        self.fine = np.frombuffer(b"".join(fine.to_pylist()), np.uint8).reshape(-1, FINE_SLOTS)
+        self.runs = [(np.frombuffer(x, np.uint64, len(x) // 16), np.frombuffer(x, np.int64, offset=len(x) // 2)) for x in runs.to_pylist()]
+
+
+def _links_between(one: _Block, other: _Block, bucket: int, threshold: float) -> Iterator[tuple[int, int]]:
+    """Links that connect texts with different labels; a pair is compared in the first bucket that it shares."""
+    same_block = np.array_equal(one.node, other.node)
+    for i, node in enumerate(one.node):
+        apart = np.flatnonzero((other.label != one.label[i]) & (other.node > node if same_block else True))
+        equal = np.count_nonzero(other.fine[apart] == one.fine[i], axis=1)
+        likely = apart[np.argsort(-equal, kind="stable")[: np.count_nonzero(equal >= FINE_LIKELY * FINE_SLOTS)]]
+        shared = np.argmax(other.bands[likely] == one.bands[i], axis=1)
+        for j in likely[one.bands[i][shared] == bucket]:
+            mine, its = one.label[i], other.label[j]
+            if mine != its and _likeness(one.runs[i], other.runs[j]) >= threshold:
+                one.label[one.label == its] = mine
+                other.label[other.label == its] = mine
+                yield int(node), int(other.node[j])
+
+
+def _linked_blocks(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, others in zip(batch.column("rows"), batch.column("others"), strict=True):
-                (node, label, fine), (node_b, label_b, fine_b) = _side(rows), _side(others)
-                pairs = [np.zeros((0, 2), np.int64)]
-                for a, its_label, its_fine in zip(node, label, fine, strict=True):
-                    apart = np.flatnonzero(label_b != its_label)
-                    same = np.count_nonzero(fine_b[apart] == its_fine, axis=1)
-                    likely = np.flatnonzero(same >= FINE_LIKELY * FINE_SLOTS)
-                    if nearest is not None and len(likely) > nearest:
-                        likely = likely[np.argsort(-same[likely], kind="stable")[:nearest]]
-                    b = node_b[apart[likely]]
-                    pairs.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
-                found = np.concatenate(pairs)
+            for bucket, rows, others in zip(batch.column("bucket").to_pylist(), batch.column("rows"), batch.column("others"), strict=True):
+                found = np.array(list(_links_between(_Block(rows), _Block(others), bucket, threshold)), np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     return compare
@@ -212,20 +222,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pairs = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     pairs = store(_promising(pairs, keyed), "pairs")
     links = store(_verified(pairs, texts, keyed, threshold), "links")
-    used, fine = [keyed, distinct, members, pairs, links], None
-    for nearest in (NEAREST, None):
-        labels = store(components(links), "labels")
-        apart = store(_unconnected(members, labels), "unconnected")
-        used += [labels, apart]
-        if apart.isEmpty():
-            break
-        if fine is None:
-            fine = store(_texts_of(apart.select("node").distinct(), texts, keyed).mapInArrow(_fine, "node bigint, fine binary"), "signatures")
-            used.append(fine)
-        pairs = store(_block_pairs(apart, fine).mapInArrow(_near_in_blocks(nearest), "a bigint, b bigint").distinct(), "pairs")
-        found = store(_verified(pairs, texts, keyed, threshold), "links")
-        links = links.union(found)
-        used += [pairs, found]
+    labels = store(components(links), "labels")
+    apart = store(_unconnected(members, labels), "unconnected")
+    fine = store(_texts_of(apart.select("node").distinct(), texts, keyed).mapInArrow(_fine, "node bigint, fine binary, runs binary"), "signatures")
+    blocks = store(_blocks(apart, fine.join(keyed.select("node", "bands"), "node")), "blocks")
+    found = store(_side_by_side(blocks).mapInArrow(_linked_blocks(threshold), "a bigint, b bigint"), "links")
+    links = links.union(found)
+    used = [keyed, distinct, members, pairs, labels, apart, fine, blocks]
 
     classes = distinct.join(components(links), "node", "left").withColumn("root", F.coalesce("label", "node"))
     classes = classes.join(classes.groupBy("root").agg(F.min("lowest").alias("class_id")), "root")
@@ -257,23 +260,29 @@ def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
     known = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     known = known.join(labels.select(F.col("node").alias("head"), F.col("label").alias("main")), "head", "left")
     known = known.where("node <> head").withColumn("other", F.col("label") != F.coalesce("main", "head"))
-    sizes = known.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count_if("other").alias("others"), F.count_if(~F.col("other")).alias("mains"))
+    sizes = known.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
     return known.select("bucket", "node", "label", "other").join(sizes.where("lo <> hi").drop("lo", "hi"), "bucket")
 
 
-def _block_pairs(apart: DataFrame, fine: DataFrame) -> DataFrame:
-    """Blocks of each bucket side by side, but for two blocks of members that are connected to the first.
+def _blocks(apart: DataFrame, fine: DataFrame) -> DataFrame:
+    """Members of each bucket in blocks, those connected to the first member before the others.
 
-    Members fall into blocks by a hash, so a block holds about ``BLOCK`` of them at most and
-    a large bucket spreads over many tasks.
+    Members fall into blocks by a hash, so a block holds about ``BLOCK`` of them or ``BLOCK_BYTES``
+    at most, and a large bucket spreads over many tasks.
     """
-    first = F.ceil(F.col("mains") / BLOCK)  # blocks of connected members come first
-    count = F.greatest(F.when(F.col("other"), F.ceil(F.col("others") / BLOCK)).otherwise(first), F.lit(1))
-    place = F.pmod(F.xxhash64("node"), count) + F.when(F.col("other"), first).otherwise(0)
-    blocks = apart.withColumn("place", place).join(_small(fine), "node")
-    blocks = store(blocks.groupBy("bucket", "place", "other").agg(F.collect_list(F.struct("node", "label", "fine")).alias("rows")), "blocks")
+    share = F.greatest(F.lit(1 / BLOCK), F.length("runs") / BLOCK_BYTES)
+    shares = apart.join(fine.select("node", share.alias("share")), "node").groupBy("bucket")
+    counts = shares.agg(*(F.ceil(F.coalesce(F.sum(F.when(side, F.col("share"))), F.lit(0.0))).alias(name) for name, side in (("mains", ~F.col("other")), ("others", F.col("other")))))
+    count = F.greatest(F.when(F.col("other"), F.col("others")).otherwise(F.col("mains")), F.lit(1))
+    place = F.pmod(F.xxhash64("node"), count) + F.when(F.col("other"), F.col("mains")).otherwise(0)
+    rows = apart.join(counts, "bucket").withColumn("place", place).join(fine, "node")
+    return rows.groupBy("bucket", "place", "other").agg(F.collect_list(F.struct("node", "label", "bands", "fine", "runs")).alias("rows"))
+
+
+def _side_by_side(blocks: DataFrame) -> DataFrame:
+    """Each block of others beside those up to itself; connected members needn't be compared with each other."""
     left = blocks.where("other").select("bucket", F.explode(F.expr("sequence(0, place)")).alias("place"), "rows")
-    return left.join(blocks.select("bucket", "place", F.col("rows").alias("others")), ["bucket", "place"]).select("rows", "others")
+    return left.join(blocks.select("bucket", "place", F.col("rows").alias("others")), ["bucket", "place"]).select("bucket", "rows", "others")
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame, keyed: DataFrame) -> DataFrame:

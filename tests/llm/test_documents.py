@@ -75,6 +75,16 @@ def test_signatures_estimate_likeness(array):
     assert (sketch[0] == sketch[1]).mean() == pytest.approx(_likeness(*map(_shingles, texts)), abs=0.2)
 
 
+def _classes(ids, links):
+    """The smallest id that each of ``ids`` is connected to; ``links`` in both directions."""
+    label, before = {i: i for i in ids}, None
+    while label != before:
+        before = dict(label)
+        for i, j in links:
+            label[i] = min(label[i], label[j])
+    return label
+
+
 def test_near_duplicate_classes_match_brute_force(spark, docs):
     rows = []
     for family in range(12):
@@ -86,15 +96,27 @@ def test_near_duplicate_classes_match_brute_force(spark, docs):
             rows.append((len(rows) + 10, " ".join(changed), "s"))
     sets = {i: _shingles(t) for i, t, _ in rows}
     links = [(i, j) for i in sets for j in sets if i != j and _likeness(sets[i], sets[j]) >= 0.8]
-    label, before = {i: i for i in sets}, None
-    while label != before:
-        before = dict(label)
-        for i, j in links:
-            label[i] = min(label[i], label[j])
+    label = _classes(sets, links)
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs(*rows)).collect()}
     assert got == label
 
 
+def test_family_around_the_threshold_loses_no_link(docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)  # several blocks per bucket
+    base, rows = _text(5, 200).split(), []
+    for copy in range(80):  # the first copy is far from most others
+        changed = list(base)
+        for at in random.Random(copy).sample(range(200), 6 if copy < 3 else 2 + copy % 5):
+            changed[at] = f"changed{copy}"
+        rows.append((copy, " ".join(changed), "s"))
+    sets = {i: _shingles(t).keys() for i, t, _ in rows}  # no run of words repeats within a text
+    links = [(i, j) for i in sets for j in sets if i != j and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    expected = _classes(sets, links)
+    assert 1 < len(set(expected.values())) < 75
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs(*rows)).collect()}
+    assert got == expected
+
+
 def test_odd_rows_of_near_duplicates(docs):
     got = sorted(map(tuple, near_duplicates.near_duplicate_classes(docs(*ODD)).collect()), key=repr)
     assert got == sorted([(1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 5), (None, None)], key=repr)
