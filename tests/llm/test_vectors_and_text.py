@@ -40,6 +40,25 @@ def test_nearest_finds_most_neighbours(vectors):
         assert r.score == pytest.approx(float(x[r.query_id].astype(float) @ x[r.vec_id].astype(float)))
 
 
+def test_nearest_with_small_cells(spark, monkeypatch):
+    for name, size in {"CELL": 150, "SIZED_FOR": 250, "LIST": 12, "MEETING": 36, "POOL": 40}.items():
+        monkeypatch.setattr(neighbours, name, size)
+    x = np.random.default_rng(6).standard_normal((2000, 16)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x / np.linalg.norm(x, axis=1)[:, None])], VECTORS)
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    x = np.array([r.embedding for r in table.orderBy("vec_id").collect()])
+    expected = {(q, i) for q, _, i, _ in _expected(x, 20, 20)}
+    assert len(got & expected) >= 0.9 * len(expected)
+
+
+def test_search_goes_on_while_it_finds_better_vectors(spark):
+    # Each vector lists only the next one, which is a little nearer to the query.
+    codes = spark.createDataFrame([(i, bytes([i + 1, 0]), 1.0) for i in range(12)], neighbours.CODE)
+    graph = spark.createDataFrame([(i, [(0.0, min(i + 1, 11))]) for i in range(12)], "node bigint, near array<struct<score: double, other: bigint>>")
+    query = spark.createDataFrame([(0, bytes([1, 0]), 1.0, 0)], "query bigint, code binary, scale double, start bigint")
+    assert neighbours.search_graph(codes, graph, query, 3).first().pool == [11, 10, 9]
+
+
 def test_searches_of_empty_tables(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert top_scores.top_scores(empty, F.col("vec_id") % 50 == 0).count() == 0
