@@ -8,16 +8,18 @@ state also predicts the word; all other words fall into groups by their first
 letters, in which a word's share is its frequency.  Every word, also a new one, so
 has a probability, and they sum to one.
 
-The network is trained in numpy on a bounded sample of training documents, by
-backpropagation through windows of a few words; the state is carried from
-window to window, in training and in scoring.  The counts cover all training
-documents.  Frequent words' counts are sent to all tasks; the rare words of a
+The network is trained in numpy by backpropagation through windows of a few
+words; the state is carried from window to window, in training and in scoring.
+It gets its first weights from a few documents.  Then all training documents are
+read, in rounds: every task goes on from the shared weights with its own
+documents, and the weights are averaged, each task's by its number of words.  Frequent words' counts are sent to all tasks; the rare words of a
 document find theirs in a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +34,10 @@ CLASS = 32  # words per class, and number of classes: the network knows their pr
 GROUPS = 64  # groups of all other words
 HIDDEN = 32
 SENT = 200_000  # words whose counts go to all tasks
-SAMPLE = 3000  # documents at most that the network is trained on
+SAMPLE = 3000  # documents at most that the first weights come from
 SAMPLE_WORDS = 1_500_000  # and words of these, at about three microseconds each
+ROUNDS = 3  # parts of the training documents, after each of which weights are averaged
+RATE = 0.003  # of learning in the first round
 WINDOW = 16
 LANES = 128  # documents read side by side in training
 END = np.uint64(0)  # stands for the end of a document
@@ -101,33 +105,88 @@ def log_probability(net: Network, h: np.ndarray, token: np.ndarray) -> np.ndarra
 
 
 def train(texts: list[np.ndarray], frequency: np.ndarray, most_words: int = SAMPLE_WORDS, seed: int = 5) -> Network:
-    """Fit a network to documents given as token arrays; ``frequency`` per token sets the first biases."""
+    """First weights, from documents given as token arrays; ``frequency`` per token sets the first biases."""
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
     net = Network(draw(KNOWN + GROUPS, 3 * HIDDEN), draw(HIDDEN, 3 * HIDDEN), draw(HIDDEN + 1, CLASS + GROUPS) / 10, draw(CLASS, HIDDEN + 1, CLASS) / 10)
     known = np.log(frequency[:KNOWN] + 1.0).reshape(CLASS, CLASS)
     net.to_word[:, -1] = known
     net.to_class[-1] = np.log(np.concatenate([frequency[:KNOWN].reshape(CLASS, CLASS).sum(axis=1), frequency[KNOWN:]]) + 1.0)
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net]
     texts = [t for t in texts if len(t)]
-    if not texts:
-        return net
+    if texts:
+        lanes = _lanes(texts, rng)
+        steps = max(1, most_words // (len(lanes) * WINDOW))
+        rates = (0.01 * (1 - 0.9 * turn / steps) for turn in range(1, steps + 1))
+        _descend(net, rates, chain.from_iterable(_windows(lanes) for _ in count()))
+    return net
+
+
+def _lanes(texts: list[np.ndarray], rng: np.random.Generator) -> np.ndarray:
+    """All texts in random order, cut into lines of equal length; the first words fill up the last line."""
     line = np.concatenate([texts[i] for i in rng.permutation(len(texts))])
     lanes = min(LANES, max(1, len(line) // WINDOW))
-    line = line[: len(line) // lanes * lanes].reshape(lanes, -1)
-    h, steps = np.zeros((lanes, HIDDEN), np.float32), max(1, most_words // (lanes * WINDOW))
-    before, at = np.zeros(lanes, np.int64), 0
-    for turn in range(1, steps + 1):
-        window = line[:, at : at + WINDOW]
-        grads, h = _backpropagate(net, np.column_stack([before, window[:, :-1]]), window, h)
-        before, at = window[:, -1], at + WINDOW
-        if at >= line.shape[1]:
-            before, at, h = np.zeros(lanes, np.int64), 0, np.zeros_like(h)
-        rate = 0.01 * min(1, turn / 20) * (1 - 0.9 * turn / steps)
-        for w, g, (m, v) in zip(net, grads, moments, strict=True):  # Adam
+    return np.resize(line, (lanes, -(-len(line) // lanes)))
+
+
+def _windows(lanes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """One pass: the words given, those wanted, and whether the pass begins."""
+    given = np.column_stack([np.zeros(len(lanes), np.int64), lanes[:, :-1]])
+    for at in range(0, lanes.shape[1], WINDOW):
+        yield given[:, at : at + WINDOW], lanes[:, at : at + WINDOW], at == 0
+
+
+def _descend(net: Network, rates: Iterable[float], windows: Iterable[tuple[np.ndarray, np.ndarray, bool]]) -> None:
+    """Improve ``net`` in place, by Adam, until rates or windows end."""
+    moments, h = [(np.zeros_like(w), np.zeros_like(w)) for w in net], None
+    for turn, (rate, (given, wanted, begins)) in enumerate(zip(rates, windows, strict=False), 1):
+        if begins:
+            h = np.zeros((len(given), HIDDEN), np.float32)
+        grads, h = _backpropagate(net, given, wanted, h)
+        rate *= min(1, turn / 20)
+        for w, g, (m, v) in zip(net, grads, moments, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             w -= rate * (m / (1 - 0.9**turn)) / (np.sqrt(v / (1 - 0.99**turn)) + 1e-6)
+
+
+def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the tasks' weights times their words, and of the words."""
+    sums: dict[int, list] = {}
+    for batch in batches:
+        for part, weights, words in zip(*(batch.column(c) for c in ("part", "weights", "words")), strict=True):
+            total = sums.setdefault(part.as_py(), [0.0, 0])
+            total[0] = total[0] + np.frombuffer(weights.as_py())
+            total[1] += words.as_py()
+    columns = [pa.array([w.tobytes() for w, _ in sums.values()], pa.binary()), pa.array(list(sums), pa.int64()), pa.array([n for _, n in sums.values()], pa.int64())]
+    yield pa.RecordBatch.from_arrays(columns, ["weights", "part", "words"])
+
+
+def train_on_all(net: Network, texts: DataFrame, vocabulary: Vocabulary) -> Network:
+    """Go on training with every row of ``texts`` (``id``, ``text``), each read once."""
+    schema = "weights binary, part bigint, words bigint"
+    for turn in range(ROUNDS):
+        sent = texts.sparkSession.sparkContext.broadcast((net, vocabulary))
+
+        def fit(batches: Iterator[pa.RecordBatch], sent=sent, rate=RATE / (turn + 1)) -> Iterator[pa.RecordBatch]:
+            shared, vocabulary = sent.value
+            own, rng, read = Network(*(w.copy() for w in shared)), np.random.default_rng(5), [0]
+
+            def windows():
+                for _, words, lead, sizes in _joined(chunk for batch in batches for chunk in _with_ends(batch.column("text"))):
+                    read[0] += len(words)
+                    yield from _windows(_lanes(np.split(vocabulary.look_up(words, lead)[0], np.cumsum(sizes)[:-1]), rng))
+
+            _descend(own, repeat(rate), windows())
+            if read[0]:
+                columns = [pa.array([(w.astype(float) * read[0]).tobytes() for w in own], pa.binary()), pa.array(range(len(own)), pa.int64()), pa.array(read * len(own), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["weights", "part", "words"])
+
+        some = texts.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == turn).select("text")
+        sums = some.mapInArrow(fit, schema).repartition("part").mapInArrow(_add_weights, schema).collect()
+        if sums:
+            weights = [np.frombuffer(r.weights) / r.words for r in sorted(sums, key=lambda r: r.part)]
+            net = Network(*(w.reshape(old.shape).astype(np.float32) for w, old in zip(weights, net, strict=True)))
+        sent.unpersist()
     return net
 
 
@@ -290,6 +349,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         net = Network(*(np.frombuffer(r.weights, np.float32).reshape(s) for r, s in zip(weights, shapes, strict=True)))
     else:  # no training documents
         net = train([], frequency)
+    net = train_on_all(net, rows.where("not held_out"), vocabulary)
     sent = spark.sparkContext.broadcast((net, vocabulary, np.log10(group_sums)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

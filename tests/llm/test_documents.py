@@ -304,3 +304,10 @@ def test_pipeline_on_small_tables(spark):
     out = corpus_pipeline.run(spark, folder)
     assert out.columns == ["doc_id", "n_tokens", "ids", "decoded"]
     assert out.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_network_learns_from_documents_outside_the_first_ones(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "SAMPLE", 0)
+    docs = spark.range(0, 600, 1, 2).selectExpr("id as doc_id", "repeat('left right ', 400) as text")
+    tested = recurrent_lm.score_documents(docs).where("held_out").collect()
+    assert tested and all(r.score > r.base_score + 1 for r in tested)
