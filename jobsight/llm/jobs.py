@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.llm import mixing, neighbours, pieces, recurrent_lm, shards, top_scores, toxicity, url_filter
+from jobsight.llm import middle, mixing, neighbours, packing, pieces, recurrent_lm, shards, top_scores, toxicity, url_filter
 from jobsight.llm.near_duplicates import near_duplicate_classes
 from jobsight.sources.tables import table_path
 
@@ -61,3 +63,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document does the mix of sources take?"""
     mixed = mixing.mix(_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests that show it can be restored."""
+    return middle.middle_digests(_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which place in which training sequence does each document get, so that few places stay empty?"""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer).drop("ids")
