@@ -8,9 +8,9 @@ lengths and places move between rounds, never texts.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +26,22 @@ CAPACITY = 4096
 END = 1  # id that closes a document
 NEARLY_FULL = 4  # a sequence with at most this many free places is finished
 ROWS = 1 << 19  # pieces that one task packs at once
-CHUNK_TEXTS = 1024
+CHUNK_TEXTS = 4096
 REMEMBERED = 8 << 20  # characters of words whose ids a worker keeps
+TOGETHER = 1024  # new words encoded in one text
+MARK = "\0"  # stands between them
 
 
 class WordIds:
     """Token ids of texts, looked up word by word.
 
-    For tokenizers that drop white space, so that words between ASCII white space never
-    affect each other's ids.  Each distinct word is encoded once.
+    For tokenizers that drop white space and case, so that words between ASCII white space
+    never affect each other's ids.  Each distinct word is encoded once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -48,21 +51,41 @@ class WordIds:
         self.begin = np.zeros(1, np.int64)  # word k has the ids begin[k] to begin[k + 1]
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.characters += sum(map(len, words))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(i) for i in found], dtype=np.int64)])
+        """Encode new words, many in one text: a mark between them shows where each one's ids end."""
+        all_ids, all_sizes = [self.ids], [np.diff(self.begin)]
+        for first in range(0, len(words), TOGETHER):
+            group = words[first : first + TOGETHER]
+            ids = self._encoded([f" {MARK} ".join(group)])[0]
+            ends = np.flatnonzero(ids == self.mark[0])
+            if len(self.mark) == 1 and len(ends) == len(group) - 1:
+                sizes = np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1
+                ids = np.delete(ids, ends)
+            else:  # a word holds the mark
+                each = self._encoded(group)
+                sizes, ids = np.array([len(i) for i in each]), np.concatenate(each)
+            self.known.update(zip(group, range(len(self.known), len(self.known) + len(group))))
+            self.characters += sum(map(len, group))
+            all_ids.append(ids)
+            all_sizes.append(sizes)
+        self.ids = np.concatenate(all_ids)
+        self.begin = np.concatenate([[0], np.cumsum(np.concatenate(all_sizes))])
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text (null: none)."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # Fewer words differ in lower case and without the punctuation after them.  Capitals stay where
+        # lowering them first could change ids: before combining marks and in names of special tokens.
+        texts = pc.if_else(pc.match_substring_regex(texts, r"[A-Z]\pM|<\|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\pL)([.,;:!?])", r"\1 \2"))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if self.characters > REMEMBERED:
             self._forget()
         self._learn([w for w in distinct if w not in self.known])
-        number = np.array([self.known[w] for w in distinct], np.int64)[words.indices.to_numpy()]
+        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         size = np.diff(self.begin)[number]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begin[number] - ends[:-1], size)]
@@ -97,6 +120,7 @@ def _cut(path: str, capacity: int, keep_ids: bool) -> Callable:
     """Pieces of documents, each in a sequence of its own."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         tokenizer = WordIds(path)
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK_TEXTS):

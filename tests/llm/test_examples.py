@@ -111,7 +111,7 @@ def test_conversations_are_repaired(spark):
 
 
 def test_word_lookup_gives_the_tokenizers_ids():
-    texts = [t or "" for t in TEXTS] + ["It's ΣΑΣ İ 12,5\x0b", "T̈ e ́", "<|endoftext|> a", "\x1c b\x85c\xa0d"]
+    texts = [t or "" for t in TEXTS] + ["It's ΣΑΣ İ 12,5\x0b", "T̈ e ́", "<|endoftext|> a", "\x1c b\x85c\xa0d", "<|ENDOFTEXT|>.", "a\0b \0 c", "(é.). a.b,c;!? x'S.'s 3.5 É.́"]
     whole = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
     words = packing.WordIds(TOKENIZER)
     for _ in range(2):
