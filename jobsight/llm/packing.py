@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +79,9 @@ class WordIds:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         # Fewer words differ in lower case and without the punctuation after them.  Capitals stay where
         # lowering them first could change ids: before combining marks and in names of special tokens.
+        texts = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?])", r"\1 \2")
         texts = pc.if_else(pc.match_substring_regex(texts, r"[A-Z]\pM|<\|"), texts, pc.ascii_lower(texts))
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\pL)([.,;:!?])", r"\1 \2"))
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if self.characters > REMEMBERED:
@@ -93,6 +95,12 @@ class WordIds:
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """The lookup of this worker process, kept from task to task."""
+    return WordIds(path)
+
+
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and place in it for every item: the largest first, each into the fullest bin that still takes it."""
     bins, places = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
@@ -121,7 +129,7 @@ def _cut(path: str, capacity: int, keep_ids: bool) -> Callable:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        tokenizer = WordIds(path)
+        tokenizer = _word_ids(path)
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK_TEXTS):
                 part = batch.slice(at, CHUNK_TEXTS)

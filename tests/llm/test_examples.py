@@ -116,6 +116,7 @@ def test_word_lookup_gives_the_tokenizers_ids():
     words = packing.WordIds(TOKENIZER)
     for _ in range(2):
         assert [i.tolist() for i in words.encode(pa.array(texts))] == [e.ids for e in whole]
+    assert [i.tolist() for i in words.encode(pa.array(["é à"] * 9 + texts)[9:])] == [e.ids for e in whole]
 
 
 def test_best_fit_takes_the_fullest_bin():
