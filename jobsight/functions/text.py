@@ -72,7 +72,11 @@ def lower(c: Column | str) -> Column:
     return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
 
 
+def tidy(c: Column | str) -> Column:
+    """Trim, and collapse inner white space runs to one space."""
+    return F.regexp_replace(strip_white_space(c), rf"[{WHITE_SPACE}]+", " ")
+
+
 def normalize_spacing_and_case(c: Column | str) -> Column:
-    """Trim, collapse inner white space runs to one space, and lower-case."""
-    inner = F.regexp_replace(strip_white_space(c), rf"[{WHITE_SPACE}]+", " ")
-    return lower(inner)
+    """Tidy and lower-case: texts that become equal are spellings of one value."""
+    return lower(tidy(c))

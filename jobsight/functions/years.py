@@ -10,7 +10,7 @@ YEARS_SEPARATORS = "[-+ ]"
 # The export writes this word when no number was given; it means zero years.
 NO_YEARS_WORD = "null"
 # A whole number, optionally with a fraction that is cut off.
-_NUMBER = r"^([0-9]+)([.][0-9]*)?$"
+_NUMBER = r"^([0-9]+)([.][0-9]*)?\z"
 
 
 def split_years(text: Column | str) -> Column:

@@ -14,8 +14,9 @@ from jobsight.functions.text import all_filled
 from jobsight.operators import cleaning
 from jobsight.operators.cleaning import clean_postings
 from jobsight.operators.experience import parse_experience
+from jobsight.operators.standard import standardize
 from jobsight.schema import POSTING_FIELDS
-from jobsight.session import path_exists, work_dir
+from jobsight.session import path_exists, store, work_dir
 from jobsight.sources.sinks import append_new_rows, read_table, write_table
 from jobsight.sources.tables import read_feed, read_postings
 
@@ -31,6 +32,16 @@ def write_clean_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_table(spark, path)
 
 
+def standardize_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the clean postings in standard form (replacing any earlier version) and read them back.
+
+    Spellings of one employer, title or place are merged, so that no report splits them.
+    """
+    path = f"{_out(spark, out_dir, 'standard')}/standard_postings"
+    write_table(standardize(store(clean_postings(read_postings(spark, tables_dir)), "clean")), path)
+    return read_table(spark, path)
+
+
 def clean_with_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Store the clean table and, apart from it, the incomplete rows with their missing fields."""
     root = _out(spark, out_dir, "clean-quarantine")

@@ -176,3 +176,23 @@ FROM (
   FROM ev WHERE scraped_at IS NOT NULL AND {COMPLETE_FEED}
 ) WHERE length(t) > 0 GROUP BY ALL"""
 )
+
+#: Every pair of neighbouring months with every token of either.
+SKILL_TREND_CHANGE_SQL = (
+    "WITH counts AS ("
+    + SKILL_TREND_BY_MONTH_SQL
+    + """), totals AS (SELECT month, sum(count) AS total FROM counts GROUP BY month),
+pairs AS (
+  SELECT b.month, a.month AS previous, b.total, a.total AS previous_total
+  FROM totals a JOIN totals b ON b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE)
+), tokens AS (
+  SELECT DISTINCT p.*, c.Skills FROM pairs p JOIN counts c ON c.month IN (p.month, p.previous)
+)
+SELECT t.month, t.Skills, coalesce(n.count, 0)::BIGINT AS mentions, coalesce(o.count, 0)::BIGINT AS previous_mentions,
+       coalesce(n.count, 0) / t.total AS share, coalesce(o.count, 0) / t.previous_total AS previous_share,
+       coalesce(n.count, 0) / t.total - coalesce(o.count, 0) / t.previous_total AS change
+FROM tokens t
+LEFT JOIN counts n ON n.month = t.month AND n.Skills = t.Skills
+LEFT JOIN counts o ON o.month = t.previous AND o.Skills = t.Skills
+"""
+)

@@ -1,11 +1,13 @@
-"""The size of the job market over time, from the crawl feed."""
+"""The job market as the crawl feed shows it: its size, its trends, and postings like each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobsight.operators import feed as FD
 from jobsight.operators.feed import utc_day
+from jobsight.operators.similar import similar_postings as find_similar
 from jobsight.sources.tables import read_feed
 
 
@@ -26,6 +28,16 @@ def open_postings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("day", still_open.alias("open"), "opened", "last_seen")
 
 
+def skill_trend_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which skills rise and fall: the change of their share of mentions from month to month."""
+    return FD.monthly_skill_changes(FD.distinct_events(read_feed(spark, tables_dir)))
+
+
+def similar_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five postings that ask for the most similar skills, for every crawled posting."""
+    return find_similar(FD.current_postings(FD.distinct_events(read_feed(spark, tables_dir))))
+
+
 #: Every day compared with every posting's first and last day.
 OPEN_POSTINGS_SQL = """
 WITH spans AS (

@@ -15,10 +15,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators import experience, modeling
+from jobsight.functions.years import parse_years
+from jobsight.operators import estimate, experience, modeling
 from jobsight.operators.cleaning import clean_postings
 from jobsight.schema import POSTING_FIELDS
-from jobsight.session import materialize, run_concurrently
+from jobsight.session import materialize, run_concurrently, store, work_dir
+from jobsight.sources.sinks import read_table, write_table
 from jobsight.sources.tables import read_postings
 
 YEARS = "YearsExp"
@@ -250,3 +252,24 @@ def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Estimated years ---------------------------------------------------------------
+
+
+def predict_experience(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate the years of postings that state none, and of the test postings.
+
+    Learned from training postings with a number.  ``out_dir/predictions`` keeps the
+    result and ``out_dir/errors`` the error on test postings next to that of the mean.
+    """
+    root = (out_dir or work_dir(spark, "predict-experience")).rstrip("/")
+    split = modeling.split_postings(_clean(spark, tables_dir)).withColumn("years", parse_years(YEARS))
+    split = store(split.withColumn("is_test", ~F.col("is_train")).drop("is_train"), "split")
+    train = split.where(~F.col("is_test"))
+    wanted = split.where(F.col("is_test") | F.col("years").isNull())
+    write_table(estimate.estimate_years(wanted, estimate.fit_years(train)), f"{root}/predictions")
+    predictions = read_table(spark, f"{root}/predictions")
+    mean = train.agg(F.avg("years")).first()[0]
+    write_table(estimate.estimate_errors(predictions.where("is_test"), mean), f"{root}/errors")
+    return predictions

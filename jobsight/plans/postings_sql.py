@@ -456,3 +456,30 @@ SKILLS_BY_LOCATION_SQL = (
 SELECT CAST(location_rank AS INTEGER) AS location_rank, Location, t AS Skills, CAST(count(*) AS BIGINT) AS count
 FROM tokens WHERE length(t) > 0 GROUP BY ALL"""
 )
+
+
+def _tidy(col: str) -> str:
+    edges = f"regexp_replace({col}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
+    return f"regexp_replace({edges}, '{WHITE_SPACE_CLASS}+', ' ', 'g')"
+
+
+_NAMED = ["Title", "Company", "Location", "Type", "Level", "Country"]
+
+STANDARD_POSTINGS_SQL = (
+    PARSED_ROWS_SQL
+    + "".join(
+        f""", usual_{c} AS (
+  SELECT lower(v) AS value, arg_min(v, (-n, v)) AS usual
+  FROM (SELECT {_tidy(c)} AS v, count(*) AS n FROM clean GROUP BY 1) WHERE v <> '' GROUP BY 1
+)"""
+        for c in _NAMED
+    )
+    + f""", standard AS (
+  SELECT {", ".join(f"usual_{c}.usual AS {c}" for c in _NAMED)}, YearsExp,
+         list_sort(list_distinct(list_filter(
+           list_transform(string_split({LOWER_SKILLS}, ','), lambda t: regexp_replace(t, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')),
+           lambda t: t <> ''))) AS Skills
+  FROM parsed p {" ".join(f"LEFT JOIN usual_{c} ON usual_{c}.value = lower({_tidy('p.' + c)})" for c in _NAMED)}
+)
+SELECT Title, Company, Location, Type, Level, YearsExp, Country, Skills, count(*) AS postings FROM standard GROUP BY ALL"""
+)

@@ -10,15 +10,17 @@ returns one row per report with its row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import charts, experience, modeling, profiling, ranking, skills
 from jobsight.operators.cleaning import clean_postings
+from jobsight.plans.ingest import scan_exports
 from jobsight.plans.models import CLUSTER_FEATURES, TARGET_IDS, clustering_inputs
 from jobsight.schema import HIDDEN_COMPANY, POSTING_FIELDS
-from jobsight.session import materialize, run_concurrently, work_dir
+from jobsight.session import materialize, run_concurrently, store, work_dir
 from jobsight.sources.sinks import write_table
 from jobsight.sources.tables import read_postings
 
@@ -82,25 +84,58 @@ def batch_reports(raw: DataFrame, clean: DataFrame) -> dict[str, Callable[[], Da
     return builders
 
 
-def batch_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, workers: int = 8) -> DataFrame:
-    """Run the whole batch: write every report and return ``(report, rows)`` per report.
+def write_reports(raw: DataFrame, clean: DataFrame, root: str, workers: int = 8) -> list[str]:
+    """Write every report of the batch run to its own table under ``root``; returns their names.
 
     Reports are built and written from ``workers`` threads, so their many
     small jobs share the cluster instead of queueing one after another.
     """
-    root = (out_dir or work_dir(spark, "batch-report")).rstrip("/")
-    raw = read_postings(spark, tables_dir)
-    clean = materialize(clean_postings(raw))
     builders = batch_reports(raw, clean)
     run_concurrently(
         {name: (lambda name=name, build=build: write_table(build(), f"{root}/{name}")) for name, build in builders.items()},
         workers,
     )
+    return list(builders)
+
+
+def batch_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, workers: int = 8) -> DataFrame:
+    """Run the whole batch: write every report and return ``(report, rows)`` per report."""
+    root = (out_dir or work_dir(spark, "batch-report")).rstrip("/")
+    raw = read_postings(spark, tables_dir)
+    clean = materialize(clean_postings(raw))
     written = [
         spark.read.parquet(f"{root}/{name}").select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
-        for name in builders
+        for name in write_reports(raw, clean, root, workers)
+    ]
+    return reduce(DataFrame.unionByName, written)
+
+
+#: Rankings of the batch run: table, its key and the name under which they are returned together.
+RANKINGS = [
+    ("jobs_by_company", "Company", "company"),
+    ("jobs_by_title", "Title", "title"),
+    ("jobs_by_location", "Location", "location"),
+    ("skill_demand", "Skills", "skills"),
+    ("jobs_by_experience", "YearsExp", "experience"),
+]
+
+
+def export_batch_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, workers: int = 8) -> DataFrame:
+    """The whole batch run straight from CSV export files.
+
+    Files may order their columns differently.  Those that lack a required column are left
+    out and named in ``out_dir/rejected_files``.  All reports of the batch run are written
+    under ``out_dir``: column statistics before and after cleaning, rankings, chart series,
+    formulas and scored rows of the regressions, centres and assigned rows of the
+    clusterings.  Returns the full rankings as ``(report, position, label, value)``.
+    """
+    root = (out_dir or work_dir(spark, "export-batch")).rstrip("/")
+    raw = store(scan_exports(spark, tables_dir, root).select(*POSTING_FIELDS), "postings")
+    write_reports(raw, store(clean_postings(raw), "clean"), root, workers)
+    rankings = [
+        spark.read.parquet(f"{root}/{table}").select(
+            F.lit(name).alias("report"), "position", F.col(key).cast("string").alias("label"), F.col("count").alias("value")
+        )
+        for table, key, name in RANKINGS
     ]
-    result = written[0]
-    for w in written[1:]:
-        result = result.unionByName(w)
-    return result
+    return reduce(DataFrame.unionByName, rankings)

@@ -12,9 +12,8 @@ Sinks are exactly-once across restarts:
 * ``foreachBatch`` sinks write each micro-batch to its own
   ``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
   replaces its own output instead of adding a second copy;
-* running aggregates are kept in the state store and emitted in update mode
-  as a change log; :func:`latest_changes` reads the log as one row per key
-  and :func:`compact_change_log` stores that merged table.
+* running aggregates are kept in the state store; the rows that a micro-batch
+  changed are merged into a stored table at once.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from jobsight.schema import POSTING_FIELDS
+from jobsight.sources.keyed_table import KeyedTable
 
 FEED_SCHEMA = StructType(
     [
@@ -43,18 +43,16 @@ FEED_FILES = "posting_feed*.parquet"
 # the data, so by default it lives in RocksDB on local disk instead of the JVM heap.
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# How far the arrival clock is set back when a day is declared final.
-REDELIVERY_DELAY = "1 day"
 
 
 def read_feed_stream(
     spark: SparkSession, source_dir: str, pattern: str = FEED_FILES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the crawl files in ``source_dir`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    """Stream the crawl files in ``source_dir`` whose names match ``pattern``, folders of Parquet files included."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def distinct_event_stream(stream: DataFrame) -> DataFrame:
@@ -98,13 +96,15 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def run_change_log(stream: DataFrame, log_dir: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Run a streaming aggregation in update mode, storing each batch's changed rows."""
+def run_upserts(changes: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Merge a streaming aggregation into ``table``, micro-batch by micro-batch, and return the table.
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(log_dir, batch_id))
-
-    run_batches(stream, write_changes, checkpoint, mode="update", trigger=trigger)
+    ``changes`` has the newest row of every key that a batch touched (update mode).  The
+    stored table is current after each batch and can be read while the job runs.
+    """
+    run_batches(changes, table.merge, checkpoint, mode="update", trigger=trigger)
+    stored = table.read()
+    return stored if stored is not None else changes.sparkSession.createDataFrame([], changes.schema)
 
 
 def latest_changes(spark: SparkSession, log_dir: str, keys: list[str], upto_batch: int | None = None) -> DataFrame:
@@ -118,18 +118,3 @@ def latest_changes(spark: SparkSession, log_dir: str, keys: list[str], upto_batc
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def compact_change_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Store the current table (newest row per key of ``root/changes``) at ``root/current``.
-
-    Merging the change log into one row per key is the upsert: inserted keys
-    appear, updated keys take their newest values.  Streaming jobs compact
-    when a run ends; a job left running compacts on whatever schedule the
-    caller chooses, while readers can always compute the same table from the
-    log.  Returns the stored table.
-    """
-    from jobsight.sources.sinks import read_table, write_table
-
-    write_table(latest_changes(spark, f"{root}/changes", keys), f"{root}/current")
-    return read_table(spark, f"{root}/current")

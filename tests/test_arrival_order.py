@@ -34,7 +34,7 @@ def test_fields_of_any_length(spark):
     long = 'x""' * 60_000  # made up
     line = f'"{long}",b,c,d,e,f,g,h'
     expected = long.replace('""', '"')
-    assert scan_lines(_lines(spark, line)).first().Title == expected
+    assert scan_lines(_lines(spark, line)).rows.first().Title == expected
     assert ingest_lines(_lines(spark, line)).rows.first().Title == expected
 
 
@@ -55,9 +55,8 @@ def test_all_missing_columns_are_named(spark):
         header = ",".join(f for f in POSTING_FIELDS if f != gone)
         one = spark.createDataFrame([(f"{i}.csv", 1, header)], "file_name string, line_no bigint, line string")
         lines = one if lines is None else lines.union(one)
-    with pytest.raises(Exception) as error:
-        scan_lines(lines)
-    assert all(name in str(error.value) for name in POSTING_FIELDS[:6])
+    rejected = scan_lines(lines).rejected_files.orderBy("file_name").collect()
+    assert [(r.file_name, r.missing) for r in rejected] == [(f"{i}.csv", [gone]) for i, gone in enumerate(POSTING_FIELDS[:6])]
 
 
 def _tables(spark, folder, posting, crawled):

@@ -1,12 +1,14 @@
 """Export-line readers against plain Python readers of the same lines."""
 
-import csv
 import collections
+import csv
+from collections import Counter
 
 import pytest
 
 from conftest import data_dir
-from jobsight.schema import POSTING_FIELDS, MissingColumnsError
+from jobsight.plans.report import export_batch_run
+from jobsight.schema import POSTING_FIELDS
 from jobsight.sources import export_lines as EL
 from jobsight.sources.tables import read_lines
 
@@ -133,7 +135,7 @@ def brute_ingest(files):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_scan_matches_plain_reader(spark, scale):
     tables = data_dir(scale)
-    got = sorted((tuple(r) for r in EL.scan_lines(read_lines(spark, tables)).collect()), key=repr)
+    got = sorted((tuple(r) for r in EL.scan_lines(read_lines(spark, tables)).rows.collect()), key=repr)
     assert got == brute_scan(_lines_by_file(spark, tables))
 
 
@@ -163,7 +165,34 @@ def test_header_check_flags(spark):
     assert got["moved.csv"]["reordered"] and got["moved.csv"]["extra"] == ["Posted"]
     assert not got["lower.csv"]["exact_case"] and got["lower.csv"]["missing"] == []
     assert got["short.csv"]["missing"] == ["Skills"] and not got["short.csv"]["reordered"]
-    with pytest.raises(MissingColumnsError, match="Skills"):
-        EL.scan_lines(df)
+    scan = EL.scan_lines(df)
+    assert [tuple(r) for r in scan.rejected_files.collect()] == [("short.csv", ["Skills"])]
+    assert [r["Title"] for r in scan.rows.collect()] == ["a"]
     ingest = EL.ingest_lines(df)
     assert [r["file_name"] for r in ingest.rejected_files.collect()] == ["short.csv"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_run_from_exports_counts_like_plain_python(spark, tmp_path, scale):
+    tables = data_dir(scale)
+    clean = {r[2:] for r in brute_scan(_lines_by_file(spark, tables)) if all(r[2:])}
+    want = {name: Counter(r[POSTING_FIELDS.index(name)] for r in clean) for name in ("Company", "Title", "Location")}
+    want["skills"] = Counter(t for r in clean for t in r[7].lower().split(",") if t)
+    got = export_batch_run(spark, tables, str(tmp_path)).collect()
+    for name, counts in want.items():
+        ranked = sorted(counts.items(), key=lambda c: (-c[1], c[0]))
+        rows = sorted((r.position, r.label, r.value) for r in got if r.report == name.lower())
+        assert rows == [(i, *c) for i, c in enumerate(ranked, 1)]
+    years = [r for r in sorted(got, key=lambda r: r.position) if r.report == "experience"]
+    assert sum(r.value for r in years) == len(clean)
+    assert [r.label for r in years] == sorted((r.label for r in years), key=lambda x: -1 if x is None else int(x))
+    stored = {"rejected_files", "profile_raw", "profile_clean", "bar_series", "pie_shares", "regression_formula", "regress_title", "cluster_title", "kmeans_centers"}
+    assert stored <= {p.name for p in tmp_path.iterdir()}
+
+
+def test_files_without_a_column_change_nothing_in_others(spark):
+    # made-up export lines
+    rows = [("a.csv", 1, ",".join(POSTING_FIELDS)), ("a.csv", 2, "a,b,c,d,e,f,g,h\r\r"), ("b.csv", 1, "Title"), ("b.csv", 2, "x")]
+    scan = EL.scan_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert [r["Skills"] for r in scan.rows.collect()] == ["h\r"]
+    assert [tuple(r) for r in scan.rejected_files.collect()] == [("b.csv", POSTING_FIELDS[1:])]

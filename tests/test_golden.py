@@ -132,6 +132,8 @@ def test_quarantine_and_clean_cover_input(edge):
         ("5", 5),
         ("007", 7),
         ("2.7", 2),
+        ("3\n", None),
+        ("2.7\r", None),
         ("1.5-3 Yrs", 1),
         ("1.", 1),
         ("NULL", None),

@@ -8,12 +8,17 @@ from jobsight.plans import ingest as IG
 from jobsight.plans import ingest_sql as IGS
 from jobsight.plans import feed as FD
 from jobsight.plans import feed_sql as FS
+from jobsight.plans import market as K
 from jobsight.plans import models as M
 from jobsight.plans import models_sql as MS
 from jobsight.plans import postings as P
 from jobsight.plans import postings_sql as S
+from jobsight.plans import primitives as B
+from jobsight.plans import primitives_sql as BS
 from jobsight.plans import report as R
+from jobsight.operators.history import POSTING_HISTORY_SQL
 from jobsight.streaming import jobs as ST
+from jobsight.streaming.history import posting_history
 
 CASES = [
     ("clean_postings", P.clean_postings, S.CLEAN_POSTINGS_SQL),
@@ -83,6 +88,9 @@ CASES = [
     ("stream_experience_histogram", ST.stream_experience_histogram, FS.STREAM_EXPERIENCE_HISTOGRAM_SQL),
     ("current_postings_upsert", ST.current_postings_upsert, FS.CURRENT_POSTINGS_SQL),
     ("first_seen_companies", ST.first_seen_companies, FS.FIRST_SEEN_COMPANIES_SQL),
+    ("posting_history", posting_history, POSTING_HISTORY_SQL),
+    ("standardize_postings", X.standardize_postings, S.STANDARD_POSTINGS_SQL),
+    ("skill_trend_change", K.skill_trend_change, FS.SKILL_TREND_CHANGE_SQL),
     ("daily_postings_windowed", ST.daily_postings_windowed, FS.DAILY_POSTINGS_WINDOWED_SQL),
 ]
 
@@ -105,7 +113,7 @@ def test_job_matches_reference_sql(spark, name, job, sql):
 
 @pytest.mark.parametrize(
     "name,job,sql",
-    [c for c in CASES if c[0] in {"clean_postings", "jobs_by_company", "skill_demand", "jobs_by_experience", "posting_revisions", "stream_company_counts"}],
+    [c for c in CASES if c[0] in {"clean_postings", "jobs_by_company", "skill_demand", "jobs_by_experience", "posting_revisions", "stream_company_counts", "posting_history", "standardize_postings", "skill_trend_change"}],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, name, job, sql):
     """The small table copy with NULLs, repeated rows and repeated keys."""
@@ -113,9 +121,6 @@ def test_job_matches_reference_sql_on_odd_rows(spark, name, job, sql):
     assert _plain(rows_of(job(spark, tables))) == _plain(duck_rows(sql, tables))
 
 
-from jobsight.plans import primitives as B  # noqa: E402
-from jobsight.plans import primitives_sql as BS  # noqa: E402
-
 BUILDING_BLOCKS = [
     (B.project_columns, BS.PROJECT_COLUMNS_SQL),
     (B.derive_column, S.PARSED_POSTINGS_SQL),
