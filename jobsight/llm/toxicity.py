@@ -138,7 +138,7 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             words = set(_WORD.findall((text or "").lower()))
             counts[toxic].update({w[:n] for w in words for n in range(STEM[0], min(len(w), STEM[1]) + 1)})
-        stems = [s for s in counts[1] if counts[1][s] > counts[0][s] / 50]
+        stems = list(counts[0].keys() | counts[1].keys())
         columns = [pa.array(stems, pa.string()), pa.array([counts[1][s] for s in stems], pa.int64()), pa.array([counts[0][s] for s in stems], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "other"])
 
@@ -178,26 +178,32 @@ def _choose_stems(rows: list, settings: dict[str, int], toxic_share: float, trie
     return sorted(s for s in best if not any(s[:n] in best for n in range(STEM[0], len(s))))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def _evidence(toxic: Column, other: Column, toxic_share: float) -> Column:
+    """How much better a stem's own share of toxic documents explains its counts than the share of all."""
+    part = lambda n, share: F.when(n > 0, n * F.log(n / (toxic + other) / share)).otherwise(0.0)
+    return part(toxic, toxic_share) + part(other, 1 - toxic_share)
 
-    At most ``sample`` rows are used, chosen by a hash of the id.  Without toxic or without
-    other rows nothing can be learned: every text then scores 0.
+
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Learn from all rows of ``labelled`` (``text``, ``toxic`` 0 or 1), as ``training_rows`` gives them.
+
+    Without toxic or without other rows nothing can be learned: every text then scores 0.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    spark_rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "toxic").repartition(12)
-    spark_rows = spark_rows.persist()
+    rows = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
+    spark_rows = rows.repartition(12).persist()
     n = {r.toxic: r["count"] for r in spark_rows.groupBy("toxic").count().collect()}
     if len(n) < 2:
         spark_rows.unpersist()
         return ToxicityModel([], [-20.0, 0.0, 0.0, 0.0, 0.0])
     found = spark_rows.mapInArrow(_stem_counts, "stem string, toxic bigint, other bigint")
-    found = found.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).persist()
+    found = found.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic > 0").persist()
+    share, tried = n[1] / (n[0] + n[1]), found.count()
     leaning = F.col("toxic") / n[1] > 2 * F.col("other") / n[0]
-    top = found.where(leaning & (F.col("toxic") > 2)).orderBy(F.desc("toxic"), "stem").limit(5000).collect()
+    # A stem that fails here fails below too, where repeated settings count once.
+    top = found.where(leaning & (_evidence(F.col("toxic"), F.col("other"), share) > math.log(tried) + 2)).collect()
     toxic_rows = spark_rows.where("toxic = 1").select("text")
     settings = toxic_rows.mapInArrow(_settings({r.stem for r in top}), "stem string, before string").distinct().groupBy("stem").count()
-    stems = _choose_stems(top, dict(map(tuple, settings.collect())), n[1] / (n[0] + n[1]), found.count())
+    stems = _choose_stems(top, dict(map(tuple, settings.collect())), share, tried)
     found.unpersist()
     counted = spark_rows.mapInArrow(_counter(stems, ["toxic"]), "toxic int, counts array<double>").toPandas()
     spark_rows.unpersist()
@@ -248,7 +254,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their labels, without the held-out ones."""
-    known = labels.where("toxic is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def training_rows(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Texts with their labels, without the held-out ones: at most ``sample`` ids, chosen by their hash.
+
+    Ids are chosen before any text is read, and the few chosen ones go to the texts.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
