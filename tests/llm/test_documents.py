@@ -306,6 +306,27 @@ def test_pipeline_on_small_tables(spark):
     assert out.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
 
 
+def test_pipeline_stages_take_odd_rows(spark):
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = [(*row, n) for n, row in enumerate(ODD)] + [(7, _text(1), "a", 90), (8, _text(1), "a", 91)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _row int")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns and out.schema["_row"].dataType == docs.schema["_row"].dataType
+        kept[name] = sorted(r["_row"] for r in out.collect())
+        assert stage(spark, docs.where("false"), folder).collect() == []
+    everything = [r[3] for r in rows]
+    assert kept["drop_toxic"] == everything
+    same = {4, 90}  # rows 3 and 4 are equal, and so are the texts of the last two
+    assert len(kept["drop_near_copies"]) == len(everything) - len(same)
+    assert {0, 1, 2} <= set(kept["drop_near_copies"]) and {0, 1, 2} <= set(kept["mix_sources"])
+    encoded = corpus_pipeline.encode_tokens(spark, docs, folder).collect()
+    assert sorted(str(r.decoded) for r in encoded) == sorted(str(r[1]) for r in rows)
+
+
 def test_network_learns_from_documents_outside_the_first_ones(spark, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "SAMPLE", 0)
     docs = spark.range(0, 600, 1, 2).selectExpr("id as doc_id", "repeat('left right ', 400) as text")
