@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame.  ``run``
 stores what a stage returns as Parquet in the shared checkpoint folder and
-hands it to the next one.
+hands it to the next one.  Every stage takes an empty table, and columns of any name beside
+``doc_id``, ``text`` and ``source``.
 """
 
 from __future__ import annotations
@@ -18,36 +19,48 @@ from jobsight.session import store
 from jobsight.sources.tables import table_path
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number per row: a stored table gives the same ones at every read."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number per row, and its column's name: a stored table gives the same ones at every read."""
+    name = "_row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labelled ones, doesn't reject."""
+    """Documents that the toxicity model, trained on the labelled ones, doesn't reject.
+
+    Null and empty texts stay.  Rows that share an id, or have none, are judged one by one.
+    """
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = fit_toxicity(training_rows(docs, labels))
-    rows = _numbered(docs)
-    toxic = score_toxicity(rows, model, id_col="_row").where("predicted = 1").select("_row")
-    return rows.join(toxic, "_row", "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    toxic = score_toxicity(rows, model, id_col=row).where("predicted = 1").select(row)
+    return rows.join(toxic, row, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the first row."""
-    rows = _numbered(docs)
-    first = near_duplicate_classes(rows, id_col="_row").where("_row = class_id").select("_row")
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    """One document of each group of near copies: the first row.
+
+    Texts without words are copies of nothing, so all of them stay.
+    """
+    rows, row = _numbered(docs)
+    first = near_duplicate_classes(rows, id_col=row).where(F.col(row) == F.col("class_id")).select(row)
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the proportions of the source weights; one that the mix takes twice is there twice."""
-    rows = _numbered(docs)
-    copies = mix(rows, id_col="_row").where("copies > 0").select("_row", F.explode(F.expr("sequence(1, copies)")))
-    return rows.join(copies, "_row").select(docs.columns)
+    """Documents in the proportions of the source weights; one that the mix takes twice is there twice.
+
+    Texts without words take nothing of the budget and come once; a null source is a source.
+    """
+    rows, row = _numbered(docs)
+    copies = mix(rows, id_col=row).where("copies > 0").select(row, F.explode(F.expr("sequence(1, copies)")))
+    return rows.join(copies, row).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining document, with the text they decode to."""
+    """Token ids of every remaining document, with the text they decode to (both null for a null text)."""
     return encode_documents(docs)
 
 

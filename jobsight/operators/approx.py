@@ -2,25 +2,15 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): a few
   kilobytes of registers per group, merged across partitions.
-* Heavy hitters use Misra-Gries summaries.  Every task keeps at most
-  ``counters`` (token, count) pairs while it reads its Arrow batches
-  (``mapInArrow``; batches are counted with Arrow compute), so task
-  memory does not grow with the data.  A summary undercounts a token by at
-  most (mentions seen) / (counters + 1); summed over tasks the total error is
-  at most N / (counters + 1) for N mentions in all.  The per-task summaries are
-  then added up with an ordinary aggregation.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``): a bounded
+  number of tokens with their counts, merged across partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.functions.skills import skill_tokens
 from jobsight.operators.skills import skill_mentions
 
 
@@ -45,59 +35,20 @@ def approx_distinct_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.unionByName(skills)
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: dict[str, int] = {}
-        seen = 0
-        for batch in batches:
-            tokens = batch.column(0)
-            if pa.types.is_list(tokens.type):
-                tokens = pc.list_flatten(tokens)
-            tokens = tokens.drop_null()
-            seen += len(tokens)
-            if len(tokens) == 0:
-                continue
-            counted = pc.value_counts(tokens)
-            for token, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
-                summary[token] = summary.get(token, 0) + n
-            if len(summary) > counters:
-                # Subtract the (counters + 1)-th largest count from every counter.
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {t: n - cut for t, n in summary.items() if n > cut}
-        yield pa.RecordBatch.from_pydict(
-            {
-                "token": list(summary.keys()) + [None],
-                "count": list(summary.values()) + [0],
-                "seen": [0] * len(summary) + [seen],
-            },
-            schema=pa.schema([("token", pa.string()), ("count", pa.int64()), ("seen", pa.int64())]),
-        )
-
-    return summarize
-
+def heavy_hitters(tokens: DataFrame, column: str, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Tokens with about ``support`` of all mentions or more, with estimated counts.
 
-def heavy_hitters(tokens: DataFrame, column: str, support: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Tokens with at least ``support`` of all mentions, with estimated counts.
-
-    ``column`` holds one token per row, or an array of tokens per row (which
-    keeps the rows sent to each task's summary few).  Guarantees, for N
-    mentions and error e = N / (counters + 1): every token with at least
-    ``support * N`` mentions is reported, every reported token has more than
-    ``support * N - e`` mentions, and each estimate is at most e below the
-    true count.  With the defaults e is below 0.0005 N.
+    ``column`` holds one token per row.  A sketch of at most ``tracked`` tokens goes through
+    the data.  With N mentions and an error of e = 4 N / ``tracked``, every token with
+    ``support * N`` mentions is reported, none with less than ``support * N - 2 e``,
+    and estimates are within e of the true count.
     """
-    summaries = tokens.select(F.col(column).alias("token")).mapInArrow(
-        _misra_gries(counters), "token string, count long, seen long"
-    )
-    merged = summaries.groupBy("token").agg(F.sum("count").alias("estimate"), F.sum("seen").alias("_seen"))
-    # Total mentions as a scalar subquery: one number, computed once.
-    total = merged.agg(F.sum("_seen")).scalar()
-    threshold = (F.lit(support) - F.lit(1.0) / F.lit(counters + 1)) * total
-    return merged.where(F.col("token").isNotNull() & (F.col("estimate") >= threshold)).select(
-        F.col("token").alias(column), F.col("estimate").cast("bigint")
-    )
+    most = int(2 / support) + 1  # more tokens can't have half the support
+    found = tokens.where(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"), F.count(column).alias("n")).select("n", F.inline("top"))
+    enough = F.col("count") >= (F.lit(support) - F.lit(4.0 / tracked)) * F.col("n")
+    return found.where(enough).select(F.col("item").alias(column), F.col("count").alias("estimate"))
 
 
-def heavy_hitter_skills(clean: DataFrame, support: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitter_skills(clean: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Skill tokens (lower-cased, untrimmed) with at least ``support`` of all mentions."""
-    return heavy_hitters(clean.select(skill_tokens("Skills").alias("Skills")), "Skills", support, counters)
+    return heavy_hitters(skill_mentions(clean), "Skills", support, tracked)

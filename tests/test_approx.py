@@ -29,14 +29,21 @@ def test_heavy_hitters_guarantees(spark):
         assert abs(est - exact[token]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters_stay_within_bound(spark):
+def test_heavy_hitters_with_few_tracked_tokens_stay_within_bound(spark):
     # made-up skewed stream: one hot token, a tail of rare ones, spread over partitions
     rows = [("hot",)] * 3000 + [(f"t{i % 997}",) for i in range(7000)]
     df = spark.createDataFrame(rows, "s string").repartition(7)
-    counters = 50
-    got = {r["s"]: r["estimate"] for r in heavy_hitters(df, "s", support=0.05, counters=counters).collect()}
+    tracked = 200
+    got = {r["s"]: r["estimate"] for r in heavy_hitters(df, "s", support=0.05, tracked=tracked).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - 10000 / (counters + 1) <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 4 * 10000 / tracked
+
+
+def test_heavy_hitters_run_without_python(spark):
+    tokens = spark.createDataFrame([("a",), (None,)], "s string")
+    assert "Python" not in heavy_hitters(tokens, "s")._jdf.queryExecution().toString()
+    assert [tuple(r) for r in heavy_hitters(tokens, "s").collect()] == [("a", 1)]
+    assert heavy_hitters(tokens.where("false"), "s").collect() == []
 
 
 def test_distinct_estimates_within_five_percent(spark):

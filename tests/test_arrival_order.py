@@ -49,6 +49,16 @@ def test_every_swallowed_line_is_quarantined(spark):
     assert [r.line_no for r in result.quarantine.orderBy("line_no").collect()] == [2, 3, 4]
 
 
+def test_two_stray_quotes_far_apart_gather_nothing(spark):
+    ordinary = ["1,2,3,4,5,6,7,8"] * 2500
+    lines = _lines(spark, 'a,b,c,d,e,f,g,"h', *ordinary, 'i,j,k,l,m,n,o,p"', "q,r,s,t,u,v,w,x")
+    result = ingest_lines(lines, max_record_bytes=10_000)
+    assert [r.line_no for r in result.quarantine.orderBy("line_no").collect()] == list(range(2, 2504))
+    assert [r.Title for r in result.rows.collect()] == ["q"]
+    whole = ingest_lines(lines).rows.orderBy("line_no").collect()  # short enough: one record of many lines
+    assert [r.line_no for r in whole] == [2, 2504] and whole[0].Skills.count("\n") == 2501
+
+
 def test_all_missing_columns_are_named(spark):
     lines = None
     for i, gone in enumerate(POSTING_FIELDS[:6]):
