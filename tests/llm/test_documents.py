@@ -320,8 +320,7 @@ def test_pipeline_stages_take_odd_rows(spark):
         assert stage(spark, docs.where("false"), folder).collect() == []
     everything = [r[3] for r in rows]
     assert kept["drop_toxic"] == everything
-    same = {4, 90}  # rows 3 and 4 are equal, and so are the texts of the last two
-    assert len(kept["drop_near_copies"]) == len(everything) - len(same)
+    assert len(kept["drop_near_copies"]) == len(everything) - 2  # two pairs of rows have equal texts
     assert {0, 1, 2} <= set(kept["drop_near_copies"]) and {0, 1, 2} <= set(kept["mix_sources"])
     encoded = corpus_pipeline.encode_tokens(spark, docs, folder).collect()
     assert sorted(str(r.decoded) for r in encoded) == sorted(str(r[1]) for r in rows)

@@ -111,3 +111,20 @@ def test_conversation_is_folded_and_read_back(spark):
     assert got[1].formatted.count("<|start|>") == 3 and "[INST]" not in got[1].formatted
     assert [tuple(t) for t in got[2].turns] == [("", ""), ("assistant", "")]
     assert chat.conversation_digests(events.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("lengths", ["one long", "a tenth long", "all different"])
+def test_neighbours_of_vectors_of_very_different_length(spark, monkeypatch, lengths):
+    monkeypatch.setattr(neighbours, "CELL", 200)  # so that the first cells don't compare all
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((1000, 32))
+    factor = {"one long": [1000.0] + [1.0] * 999, "a tenth long": [30.0] * 100 + [1.0] * 900, "all different": np.exp(0.7 * rng.standard_normal(1000))}
+    x *= np.array(factor[lengths])[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    want = set()
+    for q in range(0, 1000, 20):
+        score = x @ x[q]
+        score[q] = -np.inf
+        want |= {(q, int(i)) for i in np.argsort(-score)[:20]}
+    assert len(got & want) >= 0.9 * len(want)
