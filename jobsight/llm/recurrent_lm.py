@@ -19,7 +19,7 @@ document find theirs in a join.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, repeat
+from itertools import chain, count, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -37,9 +37,10 @@ SENT = 200_000  # words whose counts go to all tasks
 SAMPLE = 3000  # documents at most that the first weights come from
 SAMPLE_WORDS = 1_500_000  # and words of these, at about three microseconds each
 ROUNDS = 3  # parts of the training documents, after each of which weights are averaged
-RATE = 0.003  # of learning in the first round
+RATE = 0.01  # of learning in the first round
 WINDOW = 16
-LANES = 128  # documents read side by side in training
+LANES = 128  # documents read side by side for the first weights
+MORE_LANES = 512  # and for all documents
 END = np.uint64(0)  # stands for the end of a document
 KNOWN = CLASS * CLASS
 _LN10 = np.log(10.0)
@@ -62,23 +63,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _step(net: Network, token: np.ndarray, h: np.ndarray):
-    """One word of several documents: the new states, and what backpropagation needs."""
-    x = net.inputs[token]
-    a = h @ net.recur
-    gates = _sigmoid(x[:, : 2 * HIDDEN] + a[:, : 2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(x[:, 2 * HIDDEN :] + reset * a[:, 2 * HIDDEN :])
-    return new + keep * (h - new), (keep, reset, new, a[:, 2 * HIDDEN :])
+# States, logits and gradients have a column per word or document, so that numpy's inner loops are long.
+
+
+def _step(net: Network, x: np.ndarray, h: np.ndarray):
+    """One word of several documents, given as its gates' inputs: the new states, and what backpropagation needs."""
+    a = net.recur.T @ h
+    gates = _sigmoid(x[: 2 * HIDDEN] + a[: 2 * HIDDEN])
+    keep, reset, a = gates[:HIDDEN], gates[HIDDEN:], a[2 * HIDDEN :]
+    new = np.tanh(x[2 * HIDDEN :] + reset * a)
+    return new + keep * (h - new), (keep, reset, new, a)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    x = np.exp(x - x.max(axis=0))
+    x /= x.sum(axis=0)
+    return x
 
 
-def _with_bias(h: np.ndarray) -> np.ndarray:
-    return np.column_stack([h, np.ones(len(h), np.float32)])
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural log of the softmax at row ``chosen`` of each column."""
+    logits = logits - logits.max(axis=0)
+    return logits[chosen, np.arange(len(chosen))] - np.log(np.exp(logits).sum(axis=0))
 
 
 def _classes(token: np.ndarray) -> np.ndarray:
@@ -86,21 +92,27 @@ def _classes(token: np.ndarray) -> np.ndarray:
     return np.where(token < KNOWN, token // CLASS, token - KNOWN + CLASS)
 
 
+def _sorted(values: np.ndarray, limit: int) -> np.ndarray:
+    """Order of small numbers, by a radix sort."""
+    return np.argsort(values.astype(np.min_scalar_type(limit)), kind="stable")
+
+
+def _known_by_class(kind: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """Where the known words are, class by class, and each class's part of that."""
+    order = _sorted(kind, CLASS + GROUPS)
+    edges = np.searchsorted(kind[order], np.arange(CLASS + 1))
+    return order[: edges[-1]], [slice(*pair) for pair in pairwise(edges)]
+
+
 def log_probability(net: Network, h: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Natural log probability of each token's class or group, and of the word within its class."""
-    h = _with_bias(h)
+    x = np.vstack([h, np.ones((1, h.shape[1]), h.dtype)])
     kind = _classes(token)
-    logits = h @ net.to_class
-    top = logits.max(axis=1)
-    out = (logits[np.arange(len(h)), kind] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))).astype(float)
-    order = np.argsort(kind, kind="stable")
-    edges = np.searchsorted(kind[order], np.arange(CLASS + 1))
-    for c in range(CLASS):
-        at = order[edges[c] : edges[c + 1]]
-        if len(at):
-            logits = h[at] @ net.to_word[c]
-            top = logits.max(axis=1)
-            out[at] += logits[np.arange(len(at)), token[at] % CLASS] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+    out = _log_share(net.to_class.T @ x, kind).astype(float)
+    known, classes = _known_by_class(kind)
+    x, place = x.take(known, axis=1), token[known] % CLASS
+    for weights, at in zip(net.to_word, classes, strict=True):
+        out[known[at]] += _log_share(weights.T @ x[:, at], place[at])
     return out
 
 
@@ -121,10 +133,10 @@ def train(texts: list[np.ndarray], frequency: np.ndarray, most_words: int = SAMP
     return net
 
 
-def _lanes(texts: list[np.ndarray], rng: np.random.Generator) -> np.ndarray:
+def _lanes(texts: list[np.ndarray], rng: np.random.Generator, most: int = LANES) -> np.ndarray:
     """All texts in random order, cut into lines of equal length; the first words fill up the last line."""
     line = np.concatenate([texts[i] for i in rng.permutation(len(texts))])
-    lanes = min(LANES, max(1, len(line) // WINDOW))
+    lanes = min(most, max(1, len(line) // WINDOW))
     return np.resize(line, (lanes, -(-len(line) // lanes)))
 
 
@@ -140,7 +152,7 @@ def _descend(net: Network, rates: Iterable[float], windows: Iterable[tuple[np.nd
     moments, h = [(np.zeros_like(w), np.zeros_like(w)) for w in net], None
     for turn, (rate, (given, wanted, begins)) in enumerate(zip(rates, windows, strict=False), 1):
         if begins:
-            h = np.zeros((len(given), HIDDEN), np.float32)
+            h = np.zeros((HIDDEN, len(given)), np.float32)
         grads, h = _backpropagate(net, given, wanted, h)
         rate *= min(1, turn / 20)
         for w, g, (m, v) in zip(net, grads, moments, strict=True):
@@ -174,7 +186,7 @@ def train_on_all(net: Network, texts: DataFrame, vocabulary: Vocabulary) -> Netw
             def windows():
                 for _, words, lead, sizes in _joined(chunk for batch in batches for chunk in _with_ends(batch.column("text"))):
                     read[0] += len(words)
-                    yield from _windows(_lanes(np.split(vocabulary.look_up(words, lead)[0], np.cumsum(sizes)[:-1]), rng))
+                    yield from _windows(_lanes(np.split(vocabulary.look_up(words, lead)[0], np.cumsum(sizes)[:-1]), rng, MORE_LANES))
 
             _descend(own, repeat(rate), windows())
             if read[0]:
@@ -192,42 +204,50 @@ def train_on_all(net: Network, texts: DataFrame, vocabulary: Vocabulary) -> Netw
 
 def _backpropagate(net: Network, given: np.ndarray, wanted: np.ndarray, h: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Gradients over one window, and the state after it.  A state is empty where a document begins."""
-    grads = [np.zeros_like(w) for w in net]
     n, length = given.shape
-    states, past, begins = [], [], given == 0
-    for t in range(length):
-        h = np.where(begins[:, t, None], np.float32(0), h)
-        after, parts = _step(net, given[:, t], h)
-        past.append((h, parts))
-        states.append(after)
-        h = after
+    given, target = given.T.ravel(), wanted.T.ravel()
+    grads = [np.zeros_like(w) for w in net]
+    x = np.ascontiguousarray(net.inputs.T).take(given, axis=1)
+    goes_on = (given != 0).astype(x.dtype)
+    before, states = np.empty((HIDDEN, n * length), x.dtype), np.ones((HIDDEN + 1, n * length), x.dtype)
+    steps, past = [slice(t * n, t * n + n) for t in range(length)], []
+    for at in steps:
+        before[:, at] = h * goes_on[at]
+        h, parts = _step(net, x[:, at], before[:, at])
+        states[:-1, at] = h
+        past.append(parts)
     # All outputs at once.
-    x, target = _with_bias(np.concatenate(states)), wanted.T.ravel()
     kind = _classes(target)
-    p = _softmax(x @ net.to_class)
-    p[np.arange(len(p)), kind] -= 1
-    grads[2] += x.T @ p
-    back = p @ net.to_class.T
-    for c in range(CLASS):
-        at = np.flatnonzero(kind == c)
-        if len(at):
-            p = _softmax(x[at] @ net.to_word[c])
-            p[np.arange(len(at)), target[at] % CLASS] -= 1
-            grads[3][c] += x[at].T @ p
-            back[at] += p @ net.to_word[c].T
-    back = back[:, :-1].reshape(length, n, HIDDEN)
-    carried = np.zeros((n, HIDDEN), np.float32)
-    for t in reversed(range(length)):
-        d = back[t] + carried
-        before, (keep, reset, new, a) = past[t]
-        d_new = d * (1 - keep) * (1 - new * new)
-        d_keep = d * (before - new) * keep * (1 - keep)
-        d_reset = d_new * a * reset * (1 - reset)
-        d_x = np.column_stack([d_keep, d_reset, d_new])
-        d_a = np.column_stack([d_keep, d_reset, d_new * reset])
-        np.add.at(grads[0], given[:, t], d_x)
-        grads[1] += before.T @ d_a
-        carried = np.where(begins[:, t, None], np.float32(0), d * keep + d_a @ net.recur.T)
+    p = _softmax(net.to_class.T @ states)
+    p[kind, np.arange(len(kind))] -= 1
+    grads[2] += states @ p.T
+    back = net.to_class @ p
+    known, classes = _known_by_class(kind)
+    x, place = states.take(known, axis=1), target[known] % CLASS
+    within = np.empty_like(x)
+    for weights, grad, at in zip(net.to_word, grads[3], classes, strict=True):
+        p = _softmax(weights.T @ x[:, at])
+        p[place[at], np.arange(p.shape[1])] -= 1
+        grad += x[:, at] @ p.T
+        within[:, at] = weights @ p
+    back[:, known] += within
+    # Back through the states; the inputs' gradients are summed per word at the end.
+    d_x, d_a = np.empty((2, 3 * HIDDEN, n * length), x.dtype)
+    carried = np.zeros_like(h)
+    for at, (keep, reset, new, a) in zip(reversed(steps), reversed(past), strict=True):
+        d = back[:-1, at] + carried
+        lost = d * (1 - keep)
+        d_new = lost * (1 - new * new)
+        d_x[:HIDDEN, at] = lost * keep * (before[:, at] - new)
+        d_x[HIDDEN : 2 * HIDDEN, at] = d_new * a * reset * (1 - reset)
+        d_x[2 * HIDDEN :, at] = d_new
+        d_a[: 2 * HIDDEN, at] = d_x[: 2 * HIDDEN, at]
+        d_a[2 * HIDDEN :, at] = d_new * reset
+        carried = (d * keep + net.recur @ d_a[:, at]) * goes_on[at]
+    grads[1] += before @ d_a.T
+    order = _sorted(given, KNOWN + GROUPS)
+    first = np.flatnonzero(np.diff(given[order], prepend=-1))
+    grads[0][given[order[first]]] = np.add.reduceat(d_x.take(order, axis=1), first, axis=1).T
     for g in grads:
         g /= n * length
         np.clip(g, -1, 1, out=g)
@@ -275,7 +295,8 @@ def _likelihoods(net: Network, tokens: np.ndarray, sizes: np.ndarray) -> np.ndar
     order = np.argsort(-sizes, kind="stable")
     begin, size = (np.cumsum(sizes) - sizes)[order], sizes[order]
     total = np.zeros(len(sizes))
-    h, given = np.zeros((len(sizes), HIDDEN), np.float32), np.zeros(len(sizes), np.int64)
+    h, given = np.zeros((HIDDEN, len(sizes)), np.float32), np.zeros(len(sizes), np.int64)
+    inputs = np.ascontiguousarray(net.inputs.T)
     start = 0
     while len(begin):
         states, wanted, whose = [], [], []
@@ -283,16 +304,16 @@ def _likelihoods(net: Network, tokens: np.ndarray, sizes: np.ndarray) -> np.ndar
             n = int(np.searchsorted(-size, -t, "left"))  # texts longer than t
             if not n:
                 break
-            h, _ = _step(net, given[:n], h[:n])
+            h, _ = _step(net, inputs.take(given[:n], axis=1), h[:, :n])
             given = tokens[begin[:n] + t]
             states.append(h)
             wanted.append(given)
             whose.append(np.arange(n))
-        score = log_probability(net, np.concatenate(states), np.concatenate(wanted))
+        score = log_probability(net, np.hstack(states), np.concatenate(wanted))
         total[: len(begin)] += np.bincount(np.concatenate(whose), score, len(begin))
         start += WINDOW
         n = int(np.searchsorted(-size, -start, "left"))
-        begin, size, h, given = begin[:n], size[:n], h[:n], given[:n]
+        begin, size, h, given = begin[:n], size[:n], h[:, :n], given[:n]
     out = np.zeros(len(sizes))
     out[order] = total
     return out

@@ -207,13 +207,13 @@ def test_network_gradients(monkeypatch):
     given, wanted = np.array([[0, 5, 1040], [7, 0, 3]]), np.array([[5, 1040, 0], [0, 3, 900]])
 
     def loss():
-        state, total = np.zeros((2, h)), 0.0
+        state, total = np.zeros((h, 2)), 0.0
         for t in range(3):
-            state = recurrent_lm._step(net, given[:, t], np.where(given[:, t, None] == 0, 0, state))[0]
+            state = recurrent_lm._step(net, net.inputs[given[:, t]].T, np.where(given[:, t] == 0, 0, state))[0]
             total -= recurrent_lm.log_probability(net, state, wanted[:, t]).sum()
         return total / 6
 
-    grads, _ = recurrent_lm._backpropagate(net, given, wanted, np.zeros((2, h)))
+    grads, _ = recurrent_lm._backpropagate(net, given, wanted, np.zeros((h, 2)))
     for weights, grad, at in zip(net, grads, [(5, 3), (2, 40), (1, 20), (0, 4, 5)], strict=True):
         kept = weights[at]
         weights[at] = kept + 1e-5
@@ -228,7 +228,7 @@ def test_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     k, h, g, c = recurrent_lm.KNOWN, recurrent_lm.HIDDEN, recurrent_lm.GROUPS, recurrent_lm.CLASS
     net = recurrent_lm.Network(*(rng.standard_normal(s) for s in [(k + g, 3 * h), (h, 3 * h), (h + 1, c + g), (c, h + 1, c)]))
-    state = np.repeat(rng.standard_normal((1, h)), k + g, axis=0)
+    state = np.repeat(rng.standard_normal((h, 1)), k + g, axis=1)
     assert np.exp(recurrent_lm.log_probability(net, state, np.arange(k + g))).sum() == pytest.approx(1)
 
 
