@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.operators import feed as FD
+from jobsight.operators import forecast
+from jobsight.operators.closing import time_to_close as open_shares
 from jobsight.operators.feed import utc_day
 from jobsight.operators.similar import similar_postings as find_similar
+from jobsight.session import store, work_dir
+from jobsight.sources.sinks import read_table, write_table
 from jobsight.sources.tables import read_feed
 
 
@@ -38,6 +42,25 @@ def similar_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_similar(FD.current_postings(FD.distinct_events(read_feed(spark, tables_dir))))
 
 
+def time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which jobs are hard to fill: the share of postings per title still open after some days."""
+    return open_shares(read_feed(spark, tables_dir))
+
+
+def forecast_skill_demand(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New postings that will ask for each skill in the coming four weeks, beside forecasts of the last four.
+
+    ``out_dir/forecasts`` keeps the result and ``out_dir/errors`` its error on past weeks
+    next to that of repeating the latest mean.
+    """
+    root = (out_dir or work_dir(spark, "forecast-skill-demand")).rstrip("/")
+    new = store(forecast.new_postings(read_feed(spark, tables_dir)), "new-postings")
+    write_table(forecast.forecast_demand(new), f"{root}/forecasts")
+    forecasts = read_table(spark, f"{root}/forecasts")
+    write_table(forecast.forecast_errors(forecasts), f"{root}/errors")
+    return forecasts.select("Skills", "week", "demand", "forecast")
+
+
 #: Every day compared with every posting's first and last day.
 OPEN_POSTINGS_SQL = """
 WITH spans AS (
