@@ -8,6 +8,7 @@ reuse it, so the deduplicating shuffle runs once per job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -205,53 +206,26 @@ def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse years, choose k, fit both regressions and both code clusterings.
 
-    One long table: per model its formula, its test metrics or its cluster
-    centres and sizes.  ``section`` says which; unused columns are NULL.
+    One long table; ``section`` says what a row holds, unused columns are NULL:
+
+    * ``regression``: a model's formula and its error on test postings;
+    * ``scored``: a test posting's title or company (``value``), its ``years``, ``code`` and ``prediction``;
+    * ``kmeans``: a cluster's centre and size.
     """
     clean = _clean(spark, tables_dir, reuse=True)
     parts = []
-    for field in TARGET_IDS:
+    for field, code in TARGET_IDS.items():
         reg = _regression(spark, tables_dir, field, clean)
-        f = modeling.formula_row(reg.fit, field)
-        m = modeling.regression_metrics(reg.scored, TARGET_IDS[field], field)
-        parts.append(
-            f.join(m, "target").select(
-                F.lit("regression").alias("section"),
-                F.col("target").alias("model"),
-                F.lit(None).cast("int").alias("cluster"),
-                "formula",
-                "slope",
-                "intercept",
-                "n_train",
-                "n_test",
-                "rmse",
-                F.lit(None).cast("double").alias("center"),
-                F.lit(None).cast("bigint").alias("size"),
-            )
-        )
+        scored = store(reg.scored.select(F.col(field).alias("value"), F.col(YEARS).alias("years"), F.col(code).alias("code"), "prediction"), "scored")
+        errors = modeling.regression_metrics(scored, "code", field)
+        summary = modeling.formula_row(reg.fit, field).join(errors, "target").withColumnRenamed("target", "model")
+        parts.append(summary.select(F.lit("regression").alias("section"), "model", "formula", "slope", "intercept", "n_train", "n_test", "rmse"))
+        parts.append(scored.select(F.lit("scored").alias("section"), F.lit(field).alias("model"), "*"))
     inputs = clustering_inputs(clean)
     inputs.rows = materialize(inputs.rows)
     for model, fit in _fit_all(inputs, ("title", "company")).items():
-        sizes = modeling.cluster_sizes(fit, model)
-        parts.append(
-            sizes.select(
-                F.lit("kmeans").alias("section"),
-                "model",
-                "cluster",
-                F.lit(None).cast("string").alias("formula"),
-                F.lit(None).cast("double").alias("slope"),
-                F.lit(None).cast("double").alias("intercept"),
-                F.lit(None).cast("bigint").alias("n_train"),
-                F.lit(None).cast("bigint").alias("n_test"),
-                F.lit(None).cast("double").alias("rmse"),
-                "center",
-                "size",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(modeling.cluster_sizes(fit, model).select(F.lit("kmeans").alias("section"), "model", "cluster", "center", "size"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 # Estimated years ---------------------------------------------------------------

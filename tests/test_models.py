@@ -101,3 +101,17 @@ def test_cluster_quality_reports_three_models(spark):
     for r in q.values():
         assert r["wssse"] >= 0
         assert -1.0 <= r["silhouette"] <= 1.0
+
+
+def test_prediction_report_holds_formulas_scored_postings_and_centres(spark, tables):
+    report = M.prediction_report(spark, tables).collect()
+    assert {(r.section, r.model) for r in report} == {
+        *((s, m) for s in ("regression", "scored") for m in ("Title", "Company")), ("kmeans", "title"), ("kmeans", "company")
+    }
+    for field, job in {"Title": M.regress_title, "Company": M.regress_company}.items():
+        scored = sorted((r.value, r.years or 0, r.code, round(r.prediction, 6)) for r in report if (r.section, r.model) == ("scored", field))
+        expected = [(r[field], r.YearsExp or 0, r[f"{field}ID"], round(r.prediction, 6)) for r in job(spark, tables).collect()]
+        assert scored == sorted(expected)
+        summary = next(r for r in report if (r.section, r.model) == ("regression", field))
+        assert summary.n_test == len(scored)
+        assert summary.rmse == pytest.approx((sum((c - p) ** 2 for _, _, c, p in scored) / len(scored)) ** 0.5, rel=1e-6)
