@@ -51,6 +51,19 @@ def test_nearest_with_small_cells(spark, monkeypatch):
     assert len(got & expected) >= 0.9 * len(expected)
 
 
+def test_graph_stays_small_while_the_table_grows(spark, monkeypatch):
+    for name, size in {"GROUPS": 20, "MEMBERS": 50, "BLOCK": 60, "ASKED": 40, "POOL": 3}.items():
+        monkeypatch.setattr(neighbours, name, size, raising=False)
+    nodes, build = [], neighbours.build_graph
+    monkeypatch.setattr(neighbours, "build_graph", lambda vectors: nodes.append(vectors.count()) or build(vectors))
+    x = np.random.default_rng(8).standard_normal((3000, 16))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, vector int")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    expected = {(q, i) for q, _, i, _ in _expected(x, 20, 20)}
+    assert len(got & expected) >= 0.9 * len(expected)
+    assert nodes and max(nodes) <= 20
+
+
 def test_search_goes_on_while_it_finds_better_vectors(spark):
     # Each vector lists only the next one, which is a little nearer to the query.
     codes = spark.createDataFrame([(i, bytes([i + 1, 0]), 1.0) for i in range(12)], neighbours.CODE)
