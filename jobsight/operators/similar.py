@@ -6,12 +6,17 @@ more often, the more skills they share.  Each of several random orders gives eve
 its nearest neighbours on both sides; the most similar of them are kept.
 
 However frequent a skill or a whole list of skills is, a posting meets a fixed number of
-others, and the sorted table is cut into equal parts.
+others, and the sorted table is cut into equal parts.  Each part is read once in its order,
+and every pair of neighbours is compared once for both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.skills import skill_tokens
@@ -19,6 +24,51 @@ from jobsight.session import store
 
 ORDERS = 12
 REACH = 4  # neighbours looked at on each side
+WIDE = 24  # skills of a posting that are compared in one table; longer lists are compared one by one
+
+
+def _common(tokens: pa.ListArray, step: int) -> np.ndarray:
+    """How many skills each list has in common with the one ``step`` places after it."""
+    values, sizes = tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy().astype(int)
+    starts, width = np.cumsum(sizes) - sizes, min(int(sizes.max()), WIDE)
+    filled = np.arange(width) < sizes[:, None]
+    table = np.zeros((len(sizes), width), np.int64)
+    table[filled] = values[(starts[:, None] + np.arange(width))[filled]]
+    one, other = table[:-step], table[step:]
+    both = sum(np.count_nonzero((one == other[:, [j]]) & filled[:-step] & filled[step:, [j]], axis=1) for j in range(width))
+    for i in np.flatnonzero(np.maximum(sizes[:-step], sizes[step:]) > width):
+        a, b = (values[starts[at] : starts[at] + sizes[at]] for at in (i, i + step))
+        both[i] = len(np.intersect1d(a, b))
+    return both
+
+
+def _neighbours(reach: int, k: int):
+    """Compare sorted postings with the ``reach`` next ones; per posting up to ``k`` of them, the nearest first."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
+            seen = 0 if last is None else len(last)
+            last = rows.slice(max(0, len(rows) - reach))
+            ids, order, tokens = rows["id"].to_numpy(), rows["order"].to_numpy(), rows["tokens"]
+            sizes = tokens.value_lengths().to_numpy()
+            distance, other = np.full((len(rows), 2 * reach), np.inf), np.zeros((len(rows), 2 * reach), np.int64)
+            for step in range(1, min(reach, len(rows) - 1) + 1):
+                common = _common(tokens, step)
+                new = (common > 0) & (order[:-step] == order[step:]) & (np.arange(step, len(rows)) >= seen)
+                apart = np.where(new, -common / (sizes[:-step] + sizes[step:] - common), np.inf)
+                distance[:-step, step - 1], other[:-step, step - 1] = apart, ids[step:]
+                distance[step:, reach + step - 1], other[step:, reach + step - 1] = apart, ids[:-step]
+            best = np.lexsort((other, distance), axis=1)[:, :k]
+            distance, other = np.take_along_axis(distance, best, 1), np.take_along_axis(other, best, 1)
+            found = np.isfinite(distance)
+            some = found.any(axis=1)
+            ends = np.concatenate([[0], np.cumsum(np.count_nonzero(found[some], axis=1))]).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x[found])) for x in (distance, other)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), *lists], ["id", "distance", "other"])
+
+    return compare
 
 
 def similar_postings(postings: DataFrame, k: int = 5, orders: int = ORDERS, reach: int = REACH) -> DataFrame:
@@ -29,23 +79,20 @@ def similar_postings(postings: DataFrame, k: int = 5, orders: int = ORDERS, reac
     of skills don't count.  Postings without skills take no part.
     """
     tokens = F.transform(F.array_distinct(skill_tokens("Skills", trim=True)), lambda t: F.xxhash64(t))
-    lists = store(postings.select("posting_ref", tokens.alias("tokens")).where(F.size("tokens") > 0), "skills")
-    ordered = lists.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-    begin = F.slice(F.array_sort(F.transform("tokens", lambda t: F.xxhash64(t, F.col("order")))), 1, 8)
+    lists = postings.select("posting_ref", tokens.alias("tokens")).where(F.size("tokens") > 0)
+    # Numbers in the order of the references stand for them until the neighbours are known.
+    lists = store(lists.orderBy("posting_ref").withColumn("id", F.monotonically_increasing_id()), "skills")
+    ordered = lists.select("id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(orders))).alias("order"))
+    begin = F.slice(F.sort_array(F.transform("tokens", lambda t: F.xxhash64(t, F.col("order")))), 1, 8)
     ordered = ordered.withColumn("begin", begin)
-    ordered = ordered.withColumn("tie", F.xxhash64("posting_ref", "order"))  # equal lists meet others in each order
-    parts = ordered.repartitionByRange("order", "begin", "tie").withColumn("part", F.spark_partition_id())
-    sorted_ = Window.partitionBy("part", "order").orderBy("begin", "tie")
-
-    def neighbour(step: int) -> Column:
-        other = F.lag(F.struct("posting_ref", "tokens"), step).over(sorted_)
-        common = F.size(F.array_intersect("tokens", other["tokens"]))
-        similarity = common / (F.size("tokens") + F.size(other["tokens"]) - common)
-        return F.when(common > 0, F.struct((-similarity).alias("distance"), other["posting_ref"].alias("similar_ref")))
-
-    near = F.array_compact(F.array(*[neighbour(s) for s in range(-reach, reach + 1) if s]))
-    best = lambda found: F.slice(F.array_sort(found), 1, k)
-    found = parts.select("posting_ref", best(near).alias("near"))
-    merged = found.groupBy("posting_ref").agg(best(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near"))
-    ranked = merged.select("posting_ref", F.posexplode("near").alias("rank", "other"))
-    return ranked.select("posting_ref", (F.col("rank") + 1).alias("rank"), "other.similar_ref", (-F.col("other.distance")).alias("similarity"))
+    # Order and first skill in one number, which sorts faster than a list.
+    place = F.shiftleft(F.col("order").cast("bigint"), 56) + F.shiftright(F.col("begin")[0], 8)
+    ordered = ordered.withColumn("place", place).withColumn("tie", F.xxhash64("id", "order"))  # equal lists meet others in each order
+    parts = ordered.repartitionByRange("place", "begin", "tie").sortWithinPartitions("place", "begin", "tie")
+    found = parts.select("id", "order", "tokens").mapInArrow(_neighbours(reach, k), "id bigint, distance array<double>, other array<bigint>")
+    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distance", "other"))))
+    merged = found.groupBy("id").agg(F.slice(F.sort_array(pairs), 1, k).alias("near"))
+    ranked = merged.select("id", F.posexplode("near").alias("rank", "near"))
+    names = lists.select("id", "posting_ref")
+    ranked = ranked.join(names, "id").join(names.select(F.col("id").alias("other"), F.col("posting_ref").alias("similar_ref")), F.col("near.other") == F.col("other"))
+    return ranked.select("posting_ref", (F.col("rank") + 1).alias("rank"), "similar_ref", (-F.col("near.distance")).alias("similarity"))

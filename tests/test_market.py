@@ -44,3 +44,16 @@ def test_a_skill_in_every_posting_and_equal_lists(spark):
     found = similar_postings(spark.createDataFrame(rows, "posting_ref string, Skills string")).collect()
     assert len(found) == 1000 and all(r.similarity == 1 for r in found)
     assert similar_postings(spark.createDataFrame(rows[:0], "posting_ref string, Skills string")).collect() == []
+
+
+def test_sorted_postings_are_compared_across_batches(spark):
+    rows = [(f"p{i:03d}", f"common,skill {i // 2}," + ",".join(f"s{i // 2} {j}" for j in range(i % 60))) for i in range(120)]
+    postings = spark.createDataFrame(rows, "posting_ref string, Skills string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = similar_postings(postings)
+        assert "Window" not in found._jdf.queryExecution().toString()  # a window would shuffle the sorted rows again
+        found = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert _check(found, {ref: {t.strip() for t in text.split(",") if t.strip()} for ref, text in rows}) >= 0.9
