@@ -6,6 +6,19 @@ from jobsight.plans import postings as P
 from jobsight.plans import report as R
 
 
+def test_reports_can_read_single_columns(spark, monkeypatch):
+    given = []
+
+    def write_one(raw, clean, root, workers):
+        given.append(clean)
+        clean.limit(1).write.parquet(f"{root}/one")
+        return ["one"]
+
+    monkeypatch.setattr(R, "write_reports", write_one)
+    assert R.batch_report(spark, data_dir("sf0.001")).first().rows == 1
+    assert given[0].select("Title").inputFiles()  # columns are read from files, not from whole stored rows
+
+
 def test_batch_report_matches_single_jobs(spark, tmp_path):
     tables = data_dir("sf0.01")
     out = str(tmp_path / "reports")
