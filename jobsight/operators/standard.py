@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.functions.skills import skill_tokens
+from jobsight.functions.skills import SKILL_SEPARATOR, skill_tokens
 from jobsight.functions.text import normalize_spacing_and_case, tidy
 from jobsight.functions.years import parse_years
+from jobsight.session import store
 
 NAMED = ["Title", "Company", "Location", "Type", "Level", "Country"]
 
@@ -31,16 +32,19 @@ def standardize(clean: DataFrame) -> DataFrame:
 
     White space alone becomes NULL.  Rows that are then equal are merged; ``postings``
     counts the clean rows behind each.  Only spellings that change are joined, so the
-    tables of spellings stay small.
+    tables of spellings stay small.  Skills are one text while rows are merged, which is
+    about half as long as a list.
     """
-    changes = respelled(clean)
+    changes = store(respelled(clean), "spellings")
     rows = clean.select(
         *[F.nullif(tidy(c), F.lit("")).alias(c) for c in NAMED],
         parse_years("YearsExp").alias("YearsExp"),
-        F.array_sort(F.array_distinct(skill_tokens("Skills", trim=True))).alias("Skills"),
+        F.array_join(F.sort_array(F.array_distinct(skill_tokens("Skills", trim=True))), SKILL_SEPARATOR).alias("Skills"),
     )
     for column in NAMED:
         own = changes.where(F.col("column") == column).select(F.col("spelling").alias("_from"), F.col("usual").alias("_to"))
         rows = rows.join(own, F.col(column) == F.col("_from"), "left").withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
     fields = [*NAMED[:5], "YearsExp", "Country", "Skills"]
-    return rows.groupBy(*fields).agg(F.count("*").alias("postings"))
+    merged = rows.groupBy(*fields).agg(F.count("*").alias("postings"))
+    skills = F.when(F.col("Skills") == "", F.array().cast("array<string>")).otherwise(F.split("Skills", SKILL_SEPARATOR, -1))
+    return merged.withColumn("Skills", skills)

@@ -8,7 +8,7 @@ from conftest import data_dir, rows_of
 from jobsight.functions.text import all_filled
 from jobsight.plans import exports as X
 from jobsight.schema import POSTING_FIELDS
-from jobsight.sources.sinks import append_new_rows
+from jobsight.sources.sinks import append_new_rows, write_table
 from jobsight.sources.tables import read_feed
 
 
@@ -50,3 +50,8 @@ def test_quarantine_and_clean_are_stored_apart(spark, tmp_path):
     assert quarantine.count() + complete.count() == raw.count()
     assert clean.count() == complete.distinct().count()
     assert quarantine.where(F.size("missing_fields") == 0).count() == 0
+
+
+def test_a_table_is_written_without_another_shuffle(spark, tmp_path):
+    write_table(spark.range(0, 9, 1, 3), str(tmp_path / "table"))
+    assert len(list((tmp_path / "table").glob("part-*"))) == 3
