@@ -82,13 +82,13 @@ def similar_postings(postings: DataFrame, k: int = 5, orders: int = ORDERS, reac
     lists = postings.select("posting_ref", tokens.alias("tokens")).where(F.size("tokens") > 0)
     # Numbers in the order of the references stand for them until the neighbours are known.
     lists = store(lists.orderBy("posting_ref").withColumn("id", F.monotonically_increasing_id()), "skills")
-    ordered = lists.select("id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(orders))).alias("order"))
+    ordered = lists.select("id", "posting_ref", "tokens", F.explode(F.sequence(F.lit(1), F.lit(orders))).alias("order"))
     begin = F.slice(F.sort_array(F.transform("tokens", lambda t: F.xxhash64(t, F.col("order")))), 1, 8)
     ordered = ordered.withColumn("begin", begin)
     # Order and first skill in one number, which sorts faster than a list.
     place = F.shiftleft(F.col("order").cast("bigint"), 56) + F.shiftright(F.col("begin")[0], 8)
-    ordered = ordered.withColumn("place", place).withColumn("tie", F.xxhash64("id", "order"))  # equal lists meet others in each order
-    parts = ordered.repartitionByRange("place", "begin", "tie").sortWithinPartitions("place", "begin", "tie")
+    ordered = ordered.withColumn("place", place).withColumn("tie", F.xxhash64("posting_ref", "order"))  # equal lists meet others in each order
+    parts = ordered.drop("posting_ref").repartitionByRange("place", "begin", "tie").sortWithinPartitions("place", "begin", "tie")
     found = parts.select("id", "order", "tokens").mapInArrow(_neighbours(reach, k), "id bigint, distance array<double>, other array<bigint>")
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distance", "other"))))
     merged = found.groupBy("id").agg(F.slice(F.sort_array(pairs), 1, k).alias("near"))
