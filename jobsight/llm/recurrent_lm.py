@@ -34,6 +34,7 @@ CLASS = 32  # words per class, and number of classes: the network knows their pr
 GROUPS = 64  # groups of all other words
 HIDDEN = 32
 SENT = 200_000  # words whose counts go to all tasks
+LEADING = 18  # bits of a hash that lead to its place among them
 SAMPLE = 3000  # documents at most that the first weights come from
 SAMPLE_WORDS = 1_500_000  # and words of these, at about three microseconds each
 ROUNDS = 3  # parts of the training documents, after each of which weights are averaged
@@ -41,6 +42,8 @@ RATE = 0.01  # of learning in the first round
 WINDOW = 16
 LANES = 128  # documents read side by side for the first weights
 MORE_LANES = 512  # and for all documents
+ABREAST = 1024  # texts read side by side for their scores
+SCORED = 8192  # words at least whose probabilities are computed together
 END = np.uint64(0)  # stands for the end of a document
 KNOWN = CLASS * CLASS
 _LN10 = np.log(10.0)
@@ -59,32 +62,55 @@ def group_of(lead: np.ndarray) -> np.ndarray:
     return (scramble(lead.astype(np.uint64)) % np.uint64(GROUPS)).astype(np.int64)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+# States, logits and gradients have a column per word or document.  In memory a state's numbers lie together, apart for each
+# gate, so that picking words copies whole runs; logits lie the other way, so that sums over classes add long rows.
+
 
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    """View of ``(rows, 3 * HIDDEN)`` as ``(3, rows, HIDDEN)``."""
+    return weights.reshape(len(weights), 3, HIDDEN).swapaxes(0, 1)
 
-# States, logits and gradients have a column per word or document, so that numpy's inner loops are long.
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """In place, as the functions below: new arrays cost about as much as the arithmetic."""
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _step(net: Network, x: np.ndarray, h: np.ndarray):
     """One word of several documents, given as its gates' inputs: the new states, and what backpropagation needs."""
-    a = net.recur.T @ h
-    gates = _sigmoid(x[: 2 * HIDDEN] + a[: 2 * HIDDEN])
-    keep, reset, a = gates[:HIDDEN], gates[HIDDEN:], a[2 * HIDDEN :]
-    new = np.tanh(x[2 * HIDDEN :] + reset * a)
-    return new + keep * (h - new), (keep, reset, new, a)
+    x = x.reshape(3, HIDDEN, -1)
+    a = (h.T @ _by_gate(net.recur)).swapaxes(1, 2)
+    keep, reset = _sigmoid(x[:2] + a[:2])
+    new = reset * a[2]
+    new += x[2]
+    np.tanh(new, out=new)
+    after = h - new
+    after *= keep
+    after += new
+    return after, (keep, reset, new, a[2])
+
+
+def _logits(weights: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """The last row of ``weights`` is the bias."""
+    out = weights[:-1].T @ h
+    out += weights[-1][:, None]
+    return out
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=0))
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
     x /= x.sum(axis=0)
     return x
 
 
 def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Natural log of the softmax at row ``chosen`` of each column."""
-    logits = logits - logits.max(axis=0)
-    return logits[chosen, np.arange(len(chosen))] - np.log(np.exp(logits).sum(axis=0))
+    """Natural log of the softmax at row ``chosen`` of each column; overwrites ``logits``."""
+    logits -= logits.max(axis=0)
+    picked = logits[chosen, np.arange(len(chosen))]
+    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
 
 
 def _classes(token: np.ndarray) -> np.ndarray:
@@ -106,13 +132,12 @@ def _known_by_class(kind: np.ndarray) -> tuple[np.ndarray, list[slice]]:
 
 def log_probability(net: Network, h: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Natural log probability of each token's class or group, and of the word within its class."""
-    x = np.vstack([h, np.ones((1, h.shape[1]), h.dtype)])
     kind = _classes(token)
-    out = _log_share(net.to_class.T @ x, kind).astype(float)
+    out = _log_share(_logits(net.to_class, h), kind).astype(float)
     known, classes = _known_by_class(kind)
-    x, place = x.take(known, axis=1), token[known] % CLASS
+    h, place = h.T.take(known, axis=0).T, token[known] % CLASS
     for weights, at in zip(net.to_word, classes, strict=True):
-        out[known[at]] += _log_share(weights.T @ x[:, at], place[at])
+        out[known[at]] += _log_share(_logits(weights, h[:, at]), place[at])
     return out
 
 
@@ -202,52 +227,55 @@ def train_on_all(net: Network, texts: DataFrame, vocabulary: Vocabulary) -> Netw
     return net
 
 
+def _softmax_gradient(weights: np.ndarray, grad: np.ndarray, h: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Gradient of the states, for the loss of choosing ``chosen``; that of the weights is added to ``grad``."""
+    p = _softmax(_logits(weights, h))
+    p[chosen, np.arange(len(chosen))] -= 1
+    grad[:-1] += h @ p.T
+    grad[-1] += p.sum(axis=1)
+    return (p.T @ weights[:-1].T).T
+
+
 def _backpropagate(net: Network, given: np.ndarray, wanted: np.ndarray, h: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Gradients over one window, and the state after it.  A state is empty where a document begins."""
     n, length = given.shape
     given, target = given.T.ravel(), wanted.T.ravel()
     grads = [np.zeros_like(w) for w in net]
-    x = np.ascontiguousarray(net.inputs.T).take(given, axis=1)
-    goes_on = (given != 0).astype(x.dtype)
-    before, states = np.empty((HIDDEN, n * length), x.dtype), np.ones((HIDDEN + 1, n * length), x.dtype)
+    inputs, recur = np.ascontiguousarray(_by_gate(net.inputs)), _by_gate(net.recur)
+    kind, goes_on = _classes(target), (given != 0).astype(inputs.dtype)
+    before, states = np.empty((2, n * length, HIDDEN), inputs.dtype).swapaxes(1, 2)
     steps, past = [slice(t * n, t * n + n) for t in range(length)], []
     for at in steps:
         before[:, at] = h * goes_on[at]
-        h, parts = _step(net, x[:, at], before[:, at])
-        states[:-1, at] = h
+        h, parts = _step(net, inputs.take(given[at], axis=1).swapaxes(1, 2), before[:, at])
+        states[:, at] = h
         past.append(parts)
     # All outputs at once.
-    kind = _classes(target)
-    p = _softmax(net.to_class.T @ states)
-    p[kind, np.arange(len(kind))] -= 1
-    grads[2] += states @ p.T
-    back = net.to_class @ p
+    back = _softmax_gradient(net.to_class, grads[2], states, kind)
     known, classes = _known_by_class(kind)
-    x, place = states.take(known, axis=1), target[known] % CLASS
+    x, place = states.T.take(known, axis=0).T, target[known] % CLASS
     within = np.empty_like(x)
     for weights, grad, at in zip(net.to_word, grads[3], classes, strict=True):
-        p = _softmax(weights.T @ x[:, at])
-        p[place[at], np.arange(p.shape[1])] -= 1
-        grad += x[:, at] @ p.T
-        within[:, at] = weights @ p
-    back[:, known] += within
+        within[:, at] = _softmax_gradient(weights, grad, x[:, at], place[at])
+    back.T[known] += within.T
     # Back through the states; the inputs' gradients are summed per word at the end.
-    d_x, d_a = np.empty((2, 3 * HIDDEN, n * length), x.dtype)
+    d_x, d_a = np.empty((2, 3, n * length, HIDDEN), inputs.dtype)
     carried = np.zeros_like(h)
     for at, (keep, reset, new, a) in zip(reversed(steps), reversed(past), strict=True):
-        d = back[:-1, at] + carried
-        lost = d * (1 - keep)
-        d_new = lost * (1 - new * new)
-        d_x[:HIDDEN, at] = lost * keep * (before[:, at] - new)
-        d_x[HIDDEN : 2 * HIDDEN, at] = d_new * a * reset * (1 - reset)
-        d_x[2 * HIDDEN :, at] = d_new
-        d_a[: 2 * HIDDEN, at] = d_x[: 2 * HIDDEN, at]
-        d_a[2 * HIDDEN :, at] = d_new * reset
-        carried = (d * keep + net.recur @ d_a[:, at]) * goes_on[at]
-    grads[1] += before @ d_a.T
+        d = back[:, at] + carried
+        kept = d * keep
+        d_new = (d - kept) * (1 - new * new)
+        through = d_new * reset
+        d_x[0, at] = (kept * (1 - keep) * (before[:, at] - new)).T
+        d_x[1, at] = (through * a * (1 - reset)).T
+        d_x[2, at] = d_new.T
+        d_a[:2, at] = d_x[:2, at]
+        d_a[2, at] = through.T
+        carried = (kept + (d_a[:, at] @ recur.swapaxes(1, 2)).sum(axis=0).T) * goes_on[at]
+    _by_gate(grads[1])[:] = before @ d_a
     order = _sorted(given, KNOWN + GROUPS)
     first = np.flatnonzero(np.diff(given[order], prepend=-1))
-    grads[0][given[order[first]]] = np.add.reduceat(d_x.take(order, axis=1), first, axis=1).T
+    _by_gate(grads[0])[:, given[order[first]]] = np.add.reduceat(d_x.take(order, axis=1), first, axis=1)
     for g in grads:
         g /= n * length
         np.clip(g, -1, 1, out=g)
@@ -255,17 +283,27 @@ def _backpropagate(net: Network, given: np.ndarray, wanted: np.ndarray, h: np.nd
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words in order of their hash, with their counts and tokens."""
+    """Frequent words in order of their hash, with their counts and tokens; the last entry stands for no word."""
 
     hashes: np.ndarray
     counts: np.ndarray
     tokens: np.ndarray  # below KNOWN: the network's word; -1: by its group
+    starts: np.ndarray  # first entry whose hash has these leading bits, or a later one
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> Vocabulary:
+        order = np.argsort(hashes)
+        hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        starts = np.searchsorted(hashes, np.arange(1 << LEADING, dtype=np.uint64) << np.uint64(64 - LEADING))
+        return cls(hashes, np.append(counts[order], -1), np.append(tokens[order], -1), starts.astype(np.int32))
 
     def look_up(self, hashes: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token and count of each word; the count of a word that isn't here is -1."""
-        if not len(self.hashes):
-            return KNOWN + group_of(lead), np.full(len(hashes), -1, np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at = self.starts[(hashes >> np.uint64(64 - LEADING)).astype(np.int64)]
+        before = np.flatnonzero(self.hashes[at] < hashes)
+        while len(before):
+            at[before] += 1
+            before = before[self.hashes[at[before]] < hashes[before]]
         here = self.hashes[at] == hashes
         token = np.where(here, self.tokens[at], -1)
         return np.where(token >= 0, token, KNOWN + group_of(lead)), np.where(here, self.counts[at], -1)
@@ -291,32 +329,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likelihoods(net: Network, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sum over each text of its tokens' log probabilities, by reading all texts side by side, long ones first."""
-    order = np.argsort(-sizes, kind="stable")
-    begin, size = (np.cumsum(sizes) - sizes)[order], sizes[order]
-    total = np.zeros(len(sizes))
-    h, given = np.zeros((HIDDEN, len(sizes)), np.float32), np.zeros(len(sizes), np.int64)
-    inputs = np.ascontiguousarray(net.inputs.T)
-    start = 0
-    while len(begin):
-        states, wanted, whose = [], [], []
-        for t in range(start, start + WINDOW):
-            n = int(np.searchsorted(-size, -t, "left"))  # texts longer than t
-            if not n:
-                break
-            h, _ = _step(net, inputs.take(given[:n], axis=1), h[:, :n])
+    """Sum over each text of its tokens' log probabilities, by reading texts of similar length side by side."""
+    order, begin, out = np.argsort(-sizes, kind="stable"), np.cumsum(sizes) - sizes, np.zeros(len(sizes))
+    for at in range(0, len(sizes), ABREAST):
+        texts = order[at : at + ABREAST]
+        out[texts] = _read(net, tokens, begin[texts], sizes[texts])
+    return out
+
+
+def _read(net: Network, tokens: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The sums for texts that begin at ``begin``, long ones first."""
+    total = np.zeros(len(size))
+    h, given = np.zeros((len(size), HIDDEN), np.float32).T, np.zeros(len(size), np.int64)
+    inputs = np.ascontiguousarray(_by_gate(net.inputs))
+    t, n = 0, len(size)
+    while n:
+        # When few texts go on, the words of many steps are scored together.
+        states, wanted, whose, words = [], [], [], 0
+        while n and words < SCORED:
+            h, _ = _step(net, inputs.take(given[:n], axis=1).swapaxes(1, 2), h[:, :n])
             given = tokens[begin[:n] + t]
-            states.append(h)
+            states.append(h.T)
             wanted.append(given)
             whose.append(np.arange(n))
-        score = log_probability(net, np.hstack(states), np.concatenate(wanted))
-        total[: len(begin)] += np.bincount(np.concatenate(whose), score, len(begin))
-        start += WINDOW
-        n = int(np.searchsorted(-size, -start, "left"))
-        begin, size, h, given = begin[:n], size[:n], h[:, :n], given[:n]
-    out = np.zeros(len(sizes))
-    out[order] = total
-    return out
+            t, words = t + 1, words + n
+            n = int(np.searchsorted(-size, -t, "left"))  # texts longer than t
+        score = log_probability(net, np.concatenate(states).T, np.concatenate(wanted))
+        total += np.bincount(np.concatenate(whose), score, len(total))
+    return total
 
 
 def in_test(doc_id: Column) -> Column:
@@ -350,8 +390,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         group_sums[r.group] += r.weight
     np.subtract.at(group_sums, group[:KNOWN], n[:KNOWN] + 0.5)
     group_sums = np.maximum(group_sums, 0.5)
-    by_hash = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[by_hash], n[by_hash], tokens[by_hash])
+    vocabulary = Vocabulary.of(hashes, n, tokens)
 
     frequency = np.concatenate([np.pad(n[:KNOWN], (0, max(0, KNOWN - len(n)))), group_sums])
     sample = rows.where("not held_out").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("text")

@@ -232,6 +232,41 @@ def test_probabilities_sum_to_one():
     assert np.exp(recurrent_lm.log_probability(net, state, np.arange(k + g))).sum() == pytest.approx(1)
 
 
+def test_long_texts_are_scored_in_few_large_blocks(monkeypatch):
+    """Texts of very different lengths get the sums of reading each alone, and no small block per few words."""
+    rng = np.random.default_rng(2)
+    net = recurrent_lm.train([], np.ones(recurrent_lm.KNOWN + recurrent_lm.GROUPS))
+    sizes = np.array([1, 6000, 3, 40, 1, 900])
+    tokens = rng.integers(0, recurrent_lm.KNOWN + recurrent_lm.GROUPS, sizes.sum())
+    plain = []
+    for text in np.split(tokens, np.cumsum(sizes)[:-1]):
+        h, total = np.zeros((recurrent_lm.HIDDEN, 1), np.float32), 0.0
+        for given, wanted in zip([0, *text[:-1]], text, strict=True):
+            h, _ = recurrent_lm._step(net, net.inputs[[given]].T, h)
+            total += recurrent_lm.log_probability(net, h, np.array([wanted]))[0]
+        plain.append(total)
+    blocks, whole = [], recurrent_lm.log_probability
+    monkeypatch.setattr(recurrent_lm, "log_probability", lambda net, h, token: blocks.append(len(token)) or whole(net, h, token))
+    assert recurrent_lm._likelihoods(net, tokens, sizes) == pytest.approx(plain, rel=1e-5)
+    assert sum(blocks) == sizes.sum() and len(blocks) == 1
+
+
+def test_vocabulary_finds_every_word_and_no_other():
+    rng = np.random.default_rng(3)
+    last = 2**64 - 1
+    close = np.arange(50, dtype=np.uint64) * np.uint64(2) + np.uint64(7)  # all with the same leading bits
+    known = np.concatenate([np.array([0, last], np.uint64), close, rng.integers(1000, last, 5000, np.uint64)])
+    asked = np.concatenate([known, close + np.uint64(1), rng.integers(1000, last, 5000, np.uint64)])
+    lead = np.zeros(len(asked), np.int64)
+    for words in (known, known[2:], known[:0]):
+        counts = {int(w): i + 1 for i, w in enumerate(words)}
+        vocabulary = recurrent_lm.Vocabulary.of(words, np.arange(len(words)) + 1, np.arange(len(words)) % 9 - 1)
+        token, count = vocabulary.look_up(asked, lead)
+        assert count.tolist() == [counts.get(int(w), -1) for w in asked]
+        group = recurrent_lm.KNOWN + recurrent_lm.group_of(lead[:1])[0]
+        assert token.tolist() == [group if n < 0 or (n - 1) % 9 == 0 else (n - 1) % 9 - 1 for n in count.tolist()]
+
+
 def test_language_model_learns_context_and_counts_exactly(docs):
     """Two made-up languages: once a text has begun, its words are half as surprising."""
     half = len(VOCABULARY) // 2
